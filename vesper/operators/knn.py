@@ -60,6 +60,8 @@ def exact_distances(metric: str, q: np.ndarray, c: np.ndarray) -> np.ndarray:
         return -np.einsum("ij,j->i", c, q)
     if metric == "manhattan":
         return np.abs(c - q).sum(axis=1)
+    if metric == "sign_hamming":
+        return ((c > 0) != (q > 0)).sum(axis=1).astype(np.float64)
     if metric == "poincare":
         diff = c - q
         d2 = np.einsum("ij,ij->i", diff, diff)
@@ -73,6 +75,10 @@ def exact_distances(metric: str, q: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 def _approx_block(metric: str, q: np.ndarray, c: np.ndarray, c_sq: np.ndarray, c_norm: np.ndarray) -> np.ndarray:
     """Distance matrix for a query chunk by matrix products (used to shortlist)."""
+    if metric == "sign_hamming":
+        sq = np.where(q > 0, 1.0, -1.0)
+        sc = np.where(c > 0, 1.0, -1.0)
+        return (q.shape[1] - sq @ sc.T) / 2.0
     if metric in ("cosine", "dot", "euclidean", "poincare"):
         g = q @ c.T
         if metric == "dot":
@@ -95,6 +101,11 @@ def _approx_block(metric: str, q: np.ndarray, c: np.ndarray, c_sq: np.ndarray, c
     return np.abs(q[:, None, :] - c[None, :, :]).sum(axis=2)
 
 
+def _chunk_rows(metric: str, nc: int, d: int) -> int:
+    per_row = nc * (d if metric == "manhattan" else 1)
+    return max(1, _CHUNK_ELEMS // max(per_row, 1))
+
+
 def topk_cell(
     metric: str,
     qids: np.ndarray,
@@ -102,34 +113,42 @@ def topk_cell(
     q: np.ndarray,
     cids: np.ndarray,
     c: np.ndarray,
+    allowed=None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Exact top-k of every query against one corpus block; ties by smaller id.
 
     Matrix products shortlist everything within a small tolerance of each query's
     k-th value; the shortlist is re-scored pair by pair so the order is exact.
+    ``allowed(i)`` may return a boolean mask of the corpus rows query ``i`` may see.
     """
     out_q, out_c, out_d = [], [], []
     nc = c.shape[0]
+    empty = (np.array([], np.int64), np.array([], np.int64), np.array([], np.float64))
     if nc == 0 or q.shape[0] == 0:
-        return np.array([], np.int64), np.array([], np.int64), np.array([], np.float64)
+        return empty
     c_sq = np.einsum("ij,ij->i", c, c)
     c_norm = np.sqrt(c_sq)
-    per_row = nc * (c.shape[1] if metric == "manhattan" else 1)
-    chunk = max(1, _CHUNK_ELEMS // max(per_row, 1))
+    chunk = _chunk_rows(metric, nc, c.shape[1])
     for s in range(0, q.shape[0], chunk):
         qq = q[s : s + chunk]
         approx = _approx_block(metric, qq, c, c_sq, c_norm)
         for i in range(qq.shape[0]):
-            k = int(min(ks[s + i], nc))
+            row = approx[i]
+            mask = allowed(s + i) if allowed is not None else None
+            if mask is not None:
+                row = np.where(mask, row, np.inf)
+                avail = int(mask.sum())
+            else:
+                avail = nc
+            k = int(min(ks[s + i], avail))
             if k <= 0:
                 continue
-            row = approx[i]
             kth = np.partition(row, k - 1)[k - 1]
             if np.isfinite(kth):
                 tol = 1e-9 * (1.0 + abs(kth))
                 cand = np.nonzero(row <= kth + tol)[0]
             else:
-                cand = np.arange(nc)
+                cand = np.arange(nc) if mask is None else np.nonzero(mask)[0]
             exact = exact_distances(metric, qq[i], c[cand])
             order = np.lexsort((cids[cand], exact))[:k]
             sel = cand[order]
@@ -137,7 +156,7 @@ def topk_cell(
             out_c.append(cids[sel])
             out_d.append(exact[order])
     if not out_q:
-        return np.array([], np.int64), np.array([], np.int64), np.array([], np.float64)
+        return empty
     return np.concatenate(out_q), np.concatenate(out_c), np.concatenate(out_d)
 
 
@@ -152,18 +171,49 @@ def _table(a, b, d, kk) -> pa.Table:
     )
 
 
-def _cell_kernel(metric_fixed: str | None):
+def _pass_matrix(fids: np.ndarray, passes: pa.ChunkedArray, nc: int):
+    """Boolean corpus-row x filter matrix from each row's list of passed filter ids."""
+    if isinstance(passes, pa.ChunkedArray):
+        passes = passes.combine_chunks()
+    uf = np.unique(fids[fids != NO_FILTER])
+    lens = passes.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    flat = passes.flatten().to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(nc), lens)
+    m = np.zeros((nc, max(len(uf), 1)), dtype=bool)
+    if len(uf) and len(flat):
+        idx = np.searchsorted(uf, flat)
+        idx_c = np.minimum(idx, len(uf) - 1)
+        hit = uf[idx_c] == flat
+        m[rows[hit], idx_c[hit]] = True
+    col = {int(f): j for j, f in enumerate(uf)}
+
+    def allowed(i: int):
+        f = int(fids[i])
+        if f == NO_FILTER:
+            return None
+        j = col.get(f)
+        return m[:, j] if j is not None else np.zeros(nc, dtype=bool)
+
+    return allowed
+
+
+def _cell_kernel(metric_fixed: str | None, filtered: bool):
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         nq, nc = left.num_rows, right.num_rows
         if nq == 0 or nc == 0:
-            return _table(np.array([], np.int64), np.array([], np.int64), np.array([], np.float64), np.array([], np.int32))
+            z = np.array([], np.int64)
+            return _table(z, z, np.array([], np.float64), np.array([], np.int32))
         metric = metric_fixed or str(left.column("_metric")[0].as_py()).lower()
         q = _matrix(left.column("_qvec"), nq)
         c = _matrix(right.column("_cvec"), nc)
         qids = left.column("_qid").to_numpy()
         ks = left.column("_k").to_numpy()
         cids = right.column("_cid").to_numpy()
-        a, b, d = topk_cell(metric, qids, ks, q, cids, c)
+        allowed = None
+        if filtered:
+            fids = left.column("_fid").to_numpy()
+            allowed = _pass_matrix(fids, right.column("_passes"), nc)
+        a, b, d = topk_cell(metric, qids, ks, q, cids, c, allowed)
         kmap = dict(zip(qids.tolist(), ks.tolist()))
         kk = np.array([kmap[x] for x in a.tolist()], dtype=np.int32)
         return _table(a, b, d, kk)
@@ -171,6 +221,9 @@ def _cell_kernel(metric_fixed: str | None):
     return run
 
 
+NO_FILTER = -1  # filter id of a query that sees every corpus row of its group
+
+
 def _blocks(df: DataFrame, groups: list[str], rows_per_block: int, name: str) -> DataFrame:
     """Per group: number of blocks so each holds about ``rows_per_block`` rows."""
     return df.groupBy(*groups).agg(
@@ -178,6 +231,46 @@ def _blocks(df: DataFrame, groups: list[str], rows_per_block: int, name: str) ->
     )
 
 
+def block_grid(
+    q: DataFrame, c: DataFrame, groups: list[str], query_block_rows: int, corpus_block_rows: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Copy query rows per corpus block and corpus rows per query block of their group.
+
+    ``q`` needs ``_qid``, ``c`` needs ``_cid``. Returns both sides with the cell keys.
+    """
+    qb = _blocks(q, groups, query_block_rows, "_nqb")
+    cb = _blocks(c, groups, corpus_block_rows, "_ncb")
+    nb = qb.join(cb, on=groups, how="inner")
+    q_rep = (
+        q.join(nb, on=groups, how="inner")
+        .withColumn("_qb", F.pmod(F.xxhash64("_qid"), F.col("_nqb")).cast("int"))
+        .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.col("_ncb") - 1)))
+        .drop("_nqb", "_ncb")
+    )
+    c_rep = (
+        c.join(nb, on=groups, how="inner")
+        .withColumn("_cb", F.pmod(F.xxhash64("_cid"), F.col("_ncb")).cast("int"))
+        .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1)))
+        .drop("_nqb", "_ncb")
+    )
+    return q_rep, c_rep, [*groups, "_qb", "_cb"]
+
+
+def _sides(queries, corpus, groups, qid, qvec, cid, cvec, kcol, metric_col, q_extra=(), c_extra=()):
+    q = queries.select(
+        *[F.col(g).alias(g) for g in groups],
+        F.col(qid).cast("bigint").alias("_qid"),
+        F.col(qvec).alias("_qvec"),
+        kcol.cast("int").alias("_k"),
+        *([F.lower(F.col(metric_col)).alias("_metric")] if metric_col else []),
+        *q_extra,
+    )
+    c = corpus.select(
+        *[F.col(g).alias(g) for g in groups], F.col(cid).cast("bigint").alias("_cid"), F.col(cvec).alias("_cvec"), *c_extra
+    )
+    return q, c
+
+
 def knn_join(
     queries: DataFrame,
     corpus: DataFrame,
@@ -190,7 +283,8 @@ def knn_join(
     qvec: str = "query_vector",
     cid: str = "point_id",
     cvec: str = "vector",
-    corpus_pass: Column | None = None,
+    query_filter: str | None = None,
+    corpus_passes: str | None = None,
     corpus_block_rows: int = CORPUS_BLOCK_ROWS,
     query_block_rows: int = QUERY_BLOCK_ROWS,
 ) -> DataFrame:
@@ -199,6 +293,9 @@ def knn_join(
     ``k`` is an int or a per-query column. The metric is fixed (``metric``) or read
     from a query column (``metric_col``) that is constant within each group.
     ``groups`` are equality keys both sides share (search stays inside a group).
+    With ``query_filter`` (a bigint filter id per query, ``NO_FILTER`` for none) and
+    ``corpus_passes`` (array<bigint> of the filter ids each corpus row passes), each
+    query ranks only the rows that pass its filter, so k rows return whenever k pass.
     Returns (qid, rank, cid, distance); ties by smaller cid, rank from 1.
     Vectors must already be valid (same length within a group, finite).
     """
@@ -206,43 +303,116 @@ def knn_join(
     kcol = F.lit(k) if isinstance(k, int) else (F.col(k) if isinstance(k, str) else k)
     if metric is None and metric_col is None:
         raise ValueError("give metric or metric_col")
-    q = queries.select(
-        *[F.col(g) for g in groups],
-        F.col(qid).cast("bigint").alias("_qid"),
-        F.col(qvec).alias("_qvec"),
-        kcol.cast("int").alias("_k"),
-        *( [F.lower(F.col(metric_col)).alias("_metric")] if metric_col else [] ),
-    ).filter(F.col("_k") > 0)
-    c = corpus.select(*[F.col(g) for g in groups], F.col(cid).cast("bigint").alias("_cid"), F.col(cvec).alias("_cvec"))
-    if corpus_pass is not None:
-        raise ValueError("corpus_pass is applied by the caller as a filter before the join")
+    filtered = query_filter is not None
+    q_extra = [F.coalesce(F.col(query_filter), F.lit(NO_FILTER).cast("bigint")).alias("_fid")] if filtered else []
+    c_extra = [F.col(corpus_passes).alias("_passes")] if filtered else []
+    q, c = _sides(queries, corpus, groups, qid, qvec, cid, cvec, kcol, metric_col, q_extra, c_extra)
+    q = q.filter(F.col("_k") > 0)
     if not groups:
         q = q.withColumn("_g", F.lit(0))
         c = c.withColumn("_g", F.lit(0))
         groups = ["_g"]
-    qb = _blocks(q, groups, query_block_rows, "_nqb")
-    cb = _blocks(c, groups, corpus_block_rows, "_ncb")
-    nb = qb.join(cb, on=groups, how="inner")
-    q_rep = (
-        q.join(nb, on=groups, how="inner")
-        .withColumn("_qb", F.pmod(F.xxhash64("_qid"), F.col("_nqb")).cast("int"))
-        .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.col("_ncb") - 1)))
-        .drop("_nqb", "_ncb")
-    )
-    c_rep = (
-        c.join(nb, on=groups, how="inner")
-        .withColumn("_cb", F.pmod(F.xxhash64("_cid"), F.col("_ncb")).cast("int"))
-        .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1)))
-        .drop("_nqb", "_ncb")
-    )
-    keys = [*groups, "_qb", "_cb"]
-    kernel = _cell_kernel(metric.lower() if metric else None)
+    q_rep, c_rep, keys = block_grid(q, c, groups, query_block_rows, corpus_block_rows)
+    kernel = _cell_kernel(metric.lower() if metric else None, filtered)
     cells = q_rep.groupBy(*keys).cogroup(c_rep.groupBy(*keys)).applyInArrow(kernel, _OUT_SCHEMA)
     w = Window.partitionBy("_qid").orderBy("distance", "_cid")
-    ranked = (
-        cells.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= F.col("_k"))
-    )
+    ranked = cells.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("_k"))
     return ranked.select(
         F.col("_qid").alias(qid), F.col("rank").cast("int").alias("rank"), F.col("_cid").alias(cid), "distance"
     )
+
+
+# --- other cell kernels on the same grid -----------------------------------------
+
+
+def softmax_denominators(
+    queries: DataFrame,
+    corpus: DataFrame,
+    *,
+    temperature: float,
+    groups: list[str] | None = None,
+    qid: str = "query_id",
+    qvec: str = "query_vector",
+    cid: str = "point_id",
+    cvec: str = "vector",
+    corpus_block_rows: int = CORPUS_BLOCK_ROWS,
+    query_block_rows: int = QUERY_BLOCK_ROWS,
+) -> DataFrame:
+    """Per query: sum over all corpus rows of exp((cos - 1) / T), i.e. the softmax
+    denominator of exp(cos / T) scaled by exp(-1 / T) so no term overflows."""
+    groups = list(groups or [])
+    q, c = _sides(queries, corpus, groups, qid, qvec, cid, cvec, F.lit(1), None)
+    if not groups:
+        q = q.withColumn("_g", F.lit(0))
+        c = c.withColumn("_g", F.lit(0))
+        groups = ["_g"]
+    q_rep, c_rep, keys = block_grid(q, c, groups, query_block_rows, corpus_block_rows)
+    t = float(temperature)
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        nq, nc = left.num_rows, right.num_rows
+        qids = left.column("_qid").to_numpy() if nq else np.array([], np.int64)
+        if nq == 0 or nc == 0:
+            return pa.table({"_qid": pa.array(qids, pa.int64()), "_s": pa.array(np.zeros(nq), pa.float64())})
+        qm = _matrix(left.column("_qvec"), nq)
+        cm = _matrix(right.column("_cvec"), nc)
+        c_norm = np.sqrt(np.einsum("ij,ij->i", cm, cm))
+        sums = np.zeros(nq)
+        chunk = _chunk_rows("cosine", nc, cm.shape[1])
+        for s in range(0, nq, chunk):
+            sims = 1.0 - _approx_block("cosine", qm[s : s + chunk], cm, c_norm * c_norm, c_norm)
+            sums[s : s + chunk] = np.exp((sims - 1.0) / t).sum(axis=1)
+        return pa.table({"_qid": pa.array(qids, pa.int64()), "_s": pa.array(sums, pa.float64())})
+
+    cells = q_rep.groupBy(*keys).cogroup(c_rep.groupBy(*keys)).applyInArrow(run, "_qid bigint, _s double")
+    return cells.groupBy(F.col("_qid").alias(qid)).agg(F.sum("_s").alias("denominator"))
+
+
+def similarity_self_join(
+    corpus: DataFrame,
+    *,
+    threshold: float,
+    groups: list[str] | None = None,
+    cid: str = "point_id",
+    cvec: str = "vector",
+    corpus_block_rows: int = CORPUS_BLOCK_ROWS,
+) -> DataFrame:
+    """All pairs (a, b), a < b, with cosine similarity >= threshold (zero vectors: 0).
+
+    Each block pair is scored once as a matrix product and re-checked pair by pair
+    near the threshold; only qualifying pairs leave the task.
+    """
+    groups = list(groups or [])
+    if not groups:
+        corpus = corpus.withColumn("_g", F.lit(0))
+        groups = ["_g"]
+    base = corpus.select(*[F.col(g).alias(g) for g in groups], F.col(cid).cast("bigint").alias("_cid"), F.col(cvec).alias("_cvec"))
+    q = corpus.select(*[F.col(g).alias(g) for g in groups], F.col(cid).cast("bigint").alias("_qid"), F.col(cvec).alias("_qvec"))
+    q_rep, c_rep, keys = block_grid(q, base, groups, corpus_block_rows, corpus_block_rows)
+    thr = float(threshold)
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        nq, nc = left.num_rows, right.num_rows
+        if nq == 0 or nc == 0:
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "similarity": pa.array([], pa.float64())})
+        qm = _matrix(left.column("_qvec"), nq)
+        cm = _matrix(right.column("_cvec"), nc)
+        qids = left.column("_qid").to_numpy()
+        cids = right.column("_cid").to_numpy()
+        c_norm = np.sqrt(np.einsum("ij,ij->i", cm, cm))
+        out_a, out_b, out_s = [], [], []
+        chunk = _chunk_rows("cosine", nc, cm.shape[1])
+        for s in range(0, nq, chunk):
+            sims = 1.0 - _approx_block("cosine", qm[s : s + chunk], cm, c_norm * c_norm, c_norm)
+            ii, jj = np.nonzero((sims >= thr - 1e-9) & (qids[s : s + chunk, None] < cids[None, :]))
+            for i, j in zip(ii.tolist(), jj.tolist()):
+                exact = 1.0 - exact_distances("cosine", qm[s + i], cm[j : j + 1])[0]
+                if exact >= thr:
+                    out_a.append(qids[s + i])
+                    out_b.append(cids[j])
+                    out_s.append(exact)
+        return pa.table(
+            {"a": pa.array(out_a, pa.int64()), "b": pa.array(out_b, pa.int64()), "similarity": pa.array(out_s, pa.float64())}
+        )
+
+    return q_rep.groupBy(*keys).cogroup(c_rep.groupBy(*keys)).applyInArrow(run, "a bigint, b bigint, similarity double")

@@ -36,21 +36,19 @@ def build_session(app_name: str = "vesper", cores: int = 8, shuffle_partitions:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's checkpoint folder.
 
-    Reads ``spark.checkpoint.dir``; only when it is unset (local runs) a new folder
-    is made and registered, so every later call in the session agrees.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder); only when
+    neither is set (local runs) a new folder is made and registered as the context's
+    checkpoint folder, so every later call in the session agrees.
     """
-    path = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
+    if path:
+        return path
+    path = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not path:
         path = tempfile.mkdtemp(prefix="vesper-")
-        spark.conf.set(_CHECKPOINT_KEY, path)
-        spark.sparkContext.setCheckpointDir(path)
-        return path
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set(_CHECKPOINT_KEY, path)
-    return path
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
 
 
 def new_table_path(spark: SparkSession, name: str) -> str:
