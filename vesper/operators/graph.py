@@ -482,3 +482,27 @@ def propagate_mean(nodes: DataFrame, edges: DataFrame, vec: str = "embedding") -
     return own.join(agg, "node_id", "left").select(
         "node_id", F.coalesce("_mean", F.transform("_own", lambda x: x.cast("double"))).alias("embedding")
     )
+
+
+def gcn(nodes: DataFrame, edges: DataFrame, w: list[list[float]], b: list[float], vec: str = "embedding") -> DataFrame:
+    """One graph-convolution layer: messages summed per destination (a hash aggregate
+    with map-side partials), scaled by 1/sqrt(in-degree), multiplied by the broadcast
+    literal matrix ``w`` (dim x out) plus ``b``, then ReLU."""
+    src = nodes.filter(F.col(vec).isNotNull()).select(F.col("node_id").alias("src"), F.col(vec).alias("_x"))
+    msgs = edges.select("src", "dst", F.coalesce("weight", F.lit(1.0)).alias("_w")).join(src, "src")
+    dim = len(w)
+    sums = msgs.groupBy(F.col("dst").alias("node_id")).agg(
+        *[F.sum(F.col("_w") * F.element_at("_x", i + 1)).alias(f"_s{i}") for i in range(dim)],
+        F.count("*").alias("_deg"),
+    )
+    agg = sums.select(
+        "node_id", F.array(*[F.col(f"_s{i}") / F.sqrt("_deg") for i in range(dim)]).alias("_agg")
+    )
+    own = nodes.filter(F.col(vec).isNotNull()).select("node_id", F.transform(vec, lambda x: x.cast("double")).alias("_own"))
+    h = own.join(agg, "node_id", "left").select("node_id", F.coalesce("_agg", "_own").alias("_h"))
+    cols = []
+    for j in range(len(b)):
+        col_j = F.array(*[F.lit(float(w[i][j])) for i in range(dim)])
+        dotj = F.aggregate(F.zip_with("_h", col_j, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+        cols.append(F.greatest(F.lit(0.0), dotj + F.lit(float(b[j]))))
+    return h.select("node_id", F.array(*cols).alias("embedding"))

@@ -181,3 +181,18 @@ def property_path_knows(spark: SparkSession, base: str) -> DataFrame:
 def triple_stats(spark: SparkSession, base: str) -> DataFrame:
     """Statement, subject and language counts per (graph, predicate)."""
     return R.stats(read_table(spark, base, "triples"))
+
+
+def gcn_weights(dim: int, out: int) -> tuple[list[list[float]], list[float]]:
+    """Fixed layer weights: W[i][j] = ((3i + 5j) mod 11 - 5) / 20, bias 0.01."""
+    w = [[((3 * i + 5 * j) % 11 - 5) / 20.0 for j in range(out)] for i in range(dim)]
+    return w, [0.01] * out
+
+
+def gcn_layer(spark: SparkSession, base: str, dim: int = 16, out: int = 16) -> DataFrame:
+    """relu((sum over incoming edges of w * x_src) / sqrt(in-degree) W + b) per node with
+    an embedding; edge weight null counts 1; a node without incoming messages uses its
+    own embedding as the aggregate."""
+    n, e = _nodes(spark, base), _edges(spark, base)
+    w, b = gcn_weights(dim, out)
+    return G.gcn(n, e, w, b)
