@@ -43,12 +43,17 @@ def work_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if path:
-        return path
+        return _local(path)
     path = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not path:
         path = tempfile.mkdtemp(prefix="vesper-")
     sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
+    return _local(sc.getCheckpointDir() or path)
+
+
+def _local(path: str) -> str:
+    """A ``file:`` URI as a plain local path; other file systems keep their URI."""
+    return path[len("file:"):] if path.startswith("file:") else path
 
 
 def new_table_path(spark: SparkSession, name: str) -> str:
