@@ -13,15 +13,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vesper.session import work_dir
+from vesper.session import materialize
 
 MAX_ROUNDS = 200
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise one round's table in the shared work folder and cut its lineage."""
+    return materialize(df, "graph-round")
 
 
 def upper_type(edges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -59,3 +59,17 @@ def _local(path: str) -> str:
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique location under the work folder for one written table."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str = "round") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared work folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` and survives the loss of an executor,
+    and the table read back carries size statistics from its files rather than the
+    estimates of the plan that made it. Iterative jobs rely on that: a checkpointed
+    plan keeps its original estimates, and joins of joins multiply them round after
+    round until planning itself runs out of memory.
+    """
+    path = new_table_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
