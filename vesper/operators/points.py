@@ -46,14 +46,14 @@ def clean_category(c) -> F.Column:
 def current_points(valid: DataFrame, extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """One row per point_id: the latest ``updated_at`` among valid rows.
 
-    Rows tied on (point_id, updated_at) are the same version, so any one is kept.
-    ``max_by`` over a struct is a hash aggregate with a map-side partial phase, so a
-    point sent many times is reduced before the shuffle.
+    Rows tied on (point_id, updated_at) are the same version; among them the greatest
+    (category, status, tenant, collection, ..., vector) is kept, non-null over null, so
+    the pick does not depend on the order rows arrive in. ``max`` over a struct is a
+    hash aggregate with a map-side partial phase, so a point sent many times is
+    reduced before the shuffle.
     """
-    keep = ["collection", "tenant", "vector", "category", "status", "updated_at", *extra_cols]
-    picked = valid.groupBy("point_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in keep]), F.col("updated_at")).alias("r")
-    )
+    keep = ["updated_at", "category", "status", "tenant", "collection", *extra_cols, "vector"]
+    picked = valid.groupBy("point_id").agg(F.max(F.struct(*[F.col(c) for c in keep])).alias("r"))
     out = picked.select("point_id", *[F.col(f"r.{c}").alias(c) for c in keep])
     return out.withColumn("category", clean_category(F.col("category")))
 

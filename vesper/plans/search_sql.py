@@ -14,7 +14,11 @@ valid_rows AS (
 ),
 vp AS (
     SELECT * EXCLUDE (rn, category), lower(trim(category)) AS category FROM (
-        SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY updated_at DESC) AS rn FROM valid_rows
+        SELECT *, row_number() OVER (
+            PARTITION BY point_id
+            ORDER BY updated_at DESC, category DESC NULLS LAST, status DESC NULLS LAST,
+                     tenant DESC, collection DESC, vector DESC
+        ) AS rn FROM valid_rows
     ) WHERE rn = 1
 ),
 lq AS (
