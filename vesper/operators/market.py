@@ -128,7 +128,10 @@ def risk_metrics(bars: DataFrame, days: int = 252, level: float = 0.95) -> DataF
 
 
 def drawdowns(bars: DataFrame) -> DataFrame:
-    """Recovered falls from a running peak of close: peak and recovery time, depth, bars."""
+    """Recovered falls from a running peak of close: peak and recovery time, depth, bars.
+
+    ``bars`` is the length in bars elapsed from the peak to the recovery bar.
+    """
     w = Window.partitionBy("symbol").orderBy("ts")
     prev_max = F.max("close").over(w.rowsBetween(Window.unboundedPreceding, -1))
     b = bars.withColumn("_peak", prev_max.isNull() | (F.col("close") >= prev_max))
