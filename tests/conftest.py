@@ -16,17 +16,18 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+    s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    root = os.environ["TEST_DATA_DIR"]
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +38,9 @@ def sf001(data_dir):
 @pytest.fixture(scope="session")
 def sf0001(data_dir):
     return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_dir):
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir, "odd")
