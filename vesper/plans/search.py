@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vesper.functions import vectors as V
 from vesper.functions.payload import compile_filter, parsed_metadata
 from vesper.operators.knn import knn_join, similarity_self_join, softmax_denominators
-from vesper.operators.text import bm25_scores, build_bm25_index, tokens, top_scores
+from vesper.operators.text import bm25_doc_weights, bm25_top, build_bm25_index, tokens
 from vesper.plans import inputs
 from vesper.session import new_table_path
 
@@ -126,8 +126,7 @@ def bm25_search(spark: SparkSession, base: str) -> DataFrame:
     """Top 10 positive BM25 scores of valid point bodies for each logged query text."""
     postings, lengths, stats = bm25_index(spark, base, write=True)
     q = inputs.logged_queries(spark, base).filter(F.col("query_text").isNotNull())
-    scores = bm25_scores(q, postings, lengths, stats)
-    top = top_scores(scores, 10)
+    top = bm25_top(q, bm25_doc_weights(postings, lengths, stats), 10)
     return top.select("query_id", "rank", F.col("doc_id").alias("point_id"), "score")
 
 
@@ -144,13 +143,10 @@ def _branches(spark: SparkSession, base: str, depth: int = 10):
     ).select("query_id", "point_id", F.col("rank").alias("vector_rank"), "distance")
     postings, lengths, stats = build_bm25_index(pts, "point_id", "body", min_bytes=2)
     tq = lq.filter(F.col("query_text").isNotNull())
-    scores = bm25_scores(tq, postings, lengths, stats)
-    same = (
-        scores.join(tq.select("query_id", F.col("collection").alias("_qc"), "k"), "query_id")
-        .join(pts.select(F.col("point_id").alias("doc_id"), F.col("collection").alias("_dc")), "doc_id")
-        .filter(F.col("_qc") == F.col("_dc"))
+    weights = bm25_doc_weights(postings, lengths, stats).join(
+        pts.select(F.col("point_id").alias("doc_id"), "collection"), "doc_id"
     )
-    kw = top_scores(same, F.col("k") * depth).select(
+    kw = bm25_top(tq, weights, F.col("k") * depth, groups=["collection"]).select(
         "query_id", F.col("doc_id").alias("point_id"), F.col("rank").alias("keyword_rank"), "score"
     )
     return lq, vec, kw
