@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vesper.functions.vectors import is_finite_vector
+from vesper.session import broadcast_if_small
 
 QUARANTINE_REASONS = ("unknown_collection", "null_vector", "wrong_dim", "non_finite")
 
 
 def _with_reason(rows: DataFrame, collections: DataFrame, vector_col: str = "vector") -> DataFrame:
     """Attach ``dim``, ``metric`` and the first failing validation reason (null when valid)."""
-    coll = F.broadcast(collections.select("collection", F.col("dim").alias("_dim"), F.col("metric").alias("_metric")))
+    coll = broadcast_if_small(collections.select("collection", F.col("dim").alias("_dim"), F.col("metric").alias("_metric")))
     joined = rows.join(coll, on="collection", how="left")
     v = F.col(vector_col)
     reason = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vesper.functions.vectors import is_finite_vector
 from vesper.operators.points import valid_points as _valid_points
+from vesper.session import broadcast_if_small
 from vesper.sources.tables import read_table
 
 
@@ -23,7 +24,7 @@ def valid_points(spark: SparkSession, base: str, extra_cols: tuple[str, ...] = (
     pts = read_table(spark, base, "points")
     coll = collections(spark, base)
     vp = _valid_points(pts, coll, extra_cols)
-    return vp.join(F.broadcast(coll.select("collection", "dim", "metric")), "collection")
+    return vp.join(broadcast_if_small(coll.select("collection", "dim", "metric")), "collection")
 
 
 def logged_queries(spark: SparkSession, base: str) -> DataFrame:
@@ -33,7 +34,7 @@ def logged_queries(spark: SparkSession, base: str) -> DataFrame:
     """
     log = read_table(spark, base, "search_log").dropDuplicates(["query_id"])
     coll = collections(spark, base).select("collection", "dim", "metric")
-    q = log.join(F.broadcast(coll), "collection", "left")
+    q = log.join(broadcast_if_small(coll), "collection", "left")
     v = F.col("query_vector")
     ok = v.isNotNull() & F.col("dim").isNotNull() & (F.size(v) == F.col("dim")) & is_finite_vector(v)
     return q.withColumn("valid_vector", F.coalesce(ok, F.lit(False)))

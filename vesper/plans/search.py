@@ -19,7 +19,7 @@ from vesper.functions.payload import compile_filter, parsed_metadata
 from vesper.operators.knn import knn_join, similarity_self_join, softmax_denominators
 from vesper.operators.text import bm25_doc_weights, bm25_top, build_bm25_index, tokens
 from vesper.plans import inputs
-from vesper.session import new_table_path
+from vesper.session import broadcast_if_small, new_table_path
 
 DOCS = "docs_main"
 
@@ -465,9 +465,12 @@ def nearest_category(spark: SparkSession, base: str) -> DataFrame:
     near = knn_join(
         pts, cent, k=1, metric_col="metric", groups=["collection"], qid="point_id", qvec="vector", cid="_cat_id", cvec="centroid"
     )
-    return near.join(F.broadcast(cent.select("_cat_id", "collection", "category")), "_cat_id").join(
-        pts.select("point_id", "collection"), ["point_id", "collection"]
-    ).select("point_id", F.col("category").alias("nearest"), "distance")
+    # category ids count from 1 inside each collection, so they join with the collection
+    return (
+        near.join(pts.select("point_id", "collection"), "point_id")
+        .join(broadcast_if_small(cent.select("_cat_id", "collection", "category")), ["_cat_id", "collection"])
+        .select("point_id", F.col("category").alias("nearest"), "distance")
+    )
 
 
 # --- alternative geometries and compressed forms ---------------------------------------

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -73,3 +74,17 @@ def materialize(df: DataFrame, name: str = "round") -> DataFrame:
     path = new_table_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for a broadcast join only when it has at most ``max_rows`` rows.
+
+    Used for dimension tables (collections, category centroids) that are small in
+    practice but unbounded by schema: above the limit the join stays a shuffle join.
+    Counting a small table is one cheap job; counting stops early past the limit.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
