@@ -94,3 +94,52 @@ WHERE width IS NOT NULL
                                    AND floor(epoch(TIMESTAMPTZ '2025-02-28 23:59:59+00') / width)
   AND (expires_at IS NULL OR expires_at > TIMESTAMPTZ '2025-02-28 23:59:59+00')
 """
+
+# ?x type Person . ?x name ?n . ?x worksFor ?o OPTIONAL { ?o label ?l } over distinct statements.
+MATCH_TRIPLES_SQL = """
+WITH t AS (SELECT DISTINCT s, p, o FROM triples),
+m AS (
+    SELECT DISTINCT a.s AS x, b.o AS n, c.o AS o
+    FROM t a JOIN t b ON b.s = a.s JOIN t c ON c.s = a.s
+    WHERE a.p = 'http://kb.invalid/ns/type' AND a.o = 'http://kb.invalid/ns/Person'
+      AND b.p = 'http://kb.invalid/ns/name' AND c.p = 'http://kb.invalid/ns/worksFor'
+)
+SELECT m.x, m.n, m.o, l.o AS l
+FROM m LEFT JOIN (SELECT DISTINCT s, o FROM t WHERE p = 'http://kb.invalid/ns/label') l ON l.s = m.o
+"""
+
+# knows+ over distinct statements of all graphs.
+PROPERTY_PATH_KNOWS_SQL = """
+WITH RECURSIVE k AS (SELECT DISTINCT s, o FROM triples WHERE p = 'http://kb.invalid/ns/knows'),
+r(s, o) AS (
+    SELECT s, o FROM k
+    UNION
+    SELECT r.s, k.o FROM r JOIN k ON r.o = k.s
+)
+SELECT s, o FROM r
+"""
+
+# Fewest hops (at most 6) from the 20 smallest non-hub node ids (hubs are 1..8).
+SHORTEST_PATHS_HOPS_SQL = """
+WITH RECURSIVE seeds AS (
+    SELECT node_id AS seed FROM graph_nodes WHERE node_id NOT BETWEEN 1 AND 8 ORDER BY node_id LIMIT 20
+),
+adj AS (SELECT DISTINCT src, dst FROM graph_edges),
+walk(seed, node_id, hops) AS (
+    SELECT seed, seed, 0 FROM seeds
+    UNION
+    SELECT w.seed, a.dst, w.hops + 1 FROM walk w JOIN adj a ON a.src = w.node_id WHERE w.hops < 6
+)
+SELECT seed, node_id, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY seed, node_id
+"""
+
+# Nodes reachable by one or more forward edges from hubs 1..8.
+REACHABLE_FROM_HUBS_SQL = """
+WITH RECURSIVE adj AS (SELECT DISTINCT src, dst FROM graph_edges),
+r(start, node_id) AS (
+    SELECT src, dst FROM adj WHERE src BETWEEN 1 AND 8
+    UNION
+    SELECT r.start, a.dst FROM r JOIN adj a ON a.src = r.node_id
+)
+SELECT start, node_id FROM r
+"""

@@ -18,7 +18,7 @@ checked AS (
     FROM points p LEFT JOIN collections c USING (collection)
 ),
 clean AS (
-    SELECT point_id, collection, tenant, vector, lower(trim(category)) AS category, status, updated_at
+    SELECT point_id, collection, tenant, vector, lower(trim(category)) AS category, status, updated_at, geo
     FROM (
         SELECT *, row_number() OVER (
             PARTITION BY point_id
@@ -33,7 +33,7 @@ clean AS (
 # One current, valid row per point.
 INGEST_POINTS_SQL = f"""
 WITH {VALID_ROWS_CTE}
-SELECT * FROM clean
+SELECT point_id, collection, tenant, vector, category, status, updated_at FROM clean
 """
 
 # Valid points minus every point id named by a delete in the change feed.
@@ -63,3 +63,88 @@ SELECT seq, ts, received_at, op, point_id FROM (
     SELECT *, row_number() OVER (PARTITION BY seq ORDER BY received_at) AS rn FROM point_changes
 ) WHERE rn = 1 AND lower(trim(op)) IN ('insert', 'update', 'delete')
 """
+
+
+# The change feed once per seq, valid changes only (deletes need no vector), and each
+# point's highest-seq change applied over the valid points.
+def _replay_sql(change_filter: str) -> str:
+    return f"""
+WITH {VALID_ROWS_CTE},
+ch AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY seq ORDER BY received_at) AS rn FROM point_changes
+    ) WHERE rn = 1 {change_filter}
+),
+good AS (
+    SELECT ch.seq, ch.point_id, ch.collection, ch.vector, ch.ts, lower(trim(ch.op)) AS op
+    FROM ch LEFT JOIN collections c USING (collection)
+    WHERE lower(trim(ch.op)) = 'delete'
+       OR (c.dim IS NOT NULL AND ch.vector IS NOT NULL AND len(ch.vector) = c.dim
+           AND list_bool_and(list_transform(ch.vector, lambda x: isfinite(x))))
+),
+last AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY seq DESC) AS r FROM good) WHERE r = 1
+),
+final AS (
+    SELECT coalesce(l.point_id, s.point_id) AS point_id,
+           CASE WHEN l.point_id IS NOT NULL THEN l.collection ELSE s.collection END AS collection,
+           CASE WHEN l.point_id IS NOT NULL THEN l.vector ELSE s.vector END AS vector,
+           l.seq AS last_seq,
+           CASE WHEN l.point_id IS NOT NULL THEN l.ts ELSE s.updated_at END AS updated_at,
+           l.op
+    FROM clean s FULL OUTER JOIN last l ON s.point_id = l.point_id
+),
+after AS (
+    SELECT point_id, collection, vector, last_seq, updated_at FROM final WHERE op IS NULL OR op <> 'delete'
+)
+"""
+
+
+# State after the whole change feed.
+APPLY_POINT_CHANGES_SQL = _replay_sql("") + "SELECT * FROM after"
+
+# State as of 2025-02-15 00:00 UTC: only changes with ts up to then.
+POINTS_AS_OF_SQL = _replay_sql("AND ts <= TIMESTAMPTZ '2025-02-15 00:00:00+00'") + "SELECT * FROM after"
+
+# Points added, removed or modified (collection or vector, null-safe) by the change feed.
+DIFF_POINT_VERSIONS_SQL = _replay_sql("") + """
+SELECT coalesce(a.point_id, b.point_id) AS point_id,
+       CASE WHEN b.point_id IS NULL THEN 'removed' WHEN a.point_id IS NULL THEN 'added' ELSE 'modified' END AS change,
+       a.vector AS old_vector, b.vector AS new_vector
+FROM clean a FULL OUTER JOIN after b ON a.point_id = b.point_id
+WHERE a.point_id IS NULL OR b.point_id IS NULL
+   OR a.collection IS DISTINCT FROM b.collection OR a.vector IS DISTINCT FROM b.vector
+"""
+
+# Valid points with a position, counted in 10-by-10-degree boxes (lat -60..70, lon -180..180).
+GEO_BOX_FILTER_SQL = f"""
+WITH {VALID_ROWS_CTE},
+b AS (
+    SELECT CAST(floor(geo.lat / 10) * 10 AS INTEGER) AS lat_lo, CAST(floor(geo.lon / 10) * 10 AS INTEGER) AS lon_lo
+    FROM clean WHERE geo IS NOT NULL AND geo.lat IS NOT NULL AND geo.lon IS NOT NULL
+)
+SELECT lat_lo, lon_lo, count(*) AS points FROM b
+WHERE lat_lo BETWEEN -60 AND 60 AND lon_lo BETWEEN -180 AND 170
+GROUP BY lat_lo, lon_lo
+"""
+
+# Valid points within 500 km (haversine, R = 6371 km) of each station's first position.
+GEO_RADIUS_FILTER_SQL = f"""
+WITH {VALID_ROWS_CTE},
+st AS (
+    SELECT station_id, arg_min(lat, ts) FILTER (WHERE lat IS NOT NULL) AS lat,
+           arg_min(lon, ts) FILTER (WHERE lon IS NOT NULL) AS lon
+    FROM readings GROUP BY station_id
+),
+pairs AS (
+    SELECT st.station_id, p.point_id,
+           2 * 6371.0 * asin(least(1.0, sqrt(
+               pow(sin(radians(p.geo.lat - st.lat) / 2), 2)
+               + cos(radians(st.lat)) * cos(radians(p.geo.lat)) * pow(sin(radians(p.geo.lon - st.lon) / 2), 2)
+           ))) AS distance_km
+    FROM st, clean p
+    WHERE st.lat IS NOT NULL AND st.lon IS NOT NULL AND p.geo IS NOT NULL
+      AND p.geo.lat IS NOT NULL AND p.geo.lon IS NOT NULL
+)
+SELECT * FROM pairs WHERE distance_km <= 500.0
+"""
