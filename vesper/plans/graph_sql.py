@@ -143,3 +143,79 @@ r(start, node_id) AS (
 )
 SELECT start, node_id FROM r
 """
+
+# Undirected simple graph: links among each node's neighbours over d(d-1)/2, degree >= 2.
+CLUSTERING_COEFFICIENT_SQL = """
+WITH und AS (
+    SELECT DISTINCT least(src, dst) AS u, greatest(src, dst) AS v FROM graph_edges WHERE src <> dst
+),
+adj AS (SELECT u AS a, v AS b FROM und UNION ALL SELECT v, u FROM und),
+deg AS (SELECT a AS node_id, count(*) AS degree FROM adj GROUP BY a),
+links AS (
+    SELECT x.a AS node_id, count(*) AS t
+    FROM adj x JOIN adj y ON x.a = y.a AND x.b < y.b
+    JOIN und e ON e.u = x.b AND e.v = y.b
+    GROUP BY x.a
+)
+SELECT d.node_id, d.degree, coalesce(l.t, 0) / (d.degree * (d.degree - 1) / 2.0) AS coefficient
+FROM deg d LEFT JOIN links l USING (node_id) WHERE d.degree >= 2
+"""
+
+# Modularity and cut of the labelling "first label or none" over the undirected weighted
+# graph (null weight 1, parallel edges summed, self loops dropped).
+MODULARITY_BY_BLOCK_SQL = """
+WITH ids AS (
+    SELECT node_id FROM graph_nodes UNION SELECT src FROM graph_edges UNION SELECT dst FROM graph_edges
+),
+lab AS (
+    SELECT i.node_id, coalesce(n.labels[1], 'none') AS label
+    FROM ids i LEFT JOIN graph_nodes n USING (node_id)
+),
+w AS (
+    SELECT least(src, dst) AS u, greatest(src, dst) AS v, sum(coalesce(weight, 1.0)) AS w
+    FROM graph_edges WHERE src <> dst GROUP BY 1, 2
+),
+e AS (
+    SELECT w.w, lu.label AS lu, lv.label AS lv FROM w JOIN lab lu ON lu.node_id = w.u JOIN lab lv ON lv.node_id = w.v
+),
+m AS (SELECT sum(w) AS m FROM e),
+per AS (
+    SELECT label, sum(inw) AS inw, sum(deg) AS deg FROM (
+        SELECT lu AS label, CASE WHEN lu = lv THEN w ELSE 0 END AS inw, w AS deg FROM e
+        UNION ALL
+        SELECT lv, 0, w FROM e
+    ) GROUP BY label
+)
+SELECT (SELECT sum(inw / m.m - pow(deg / (2 * m.m), 2)) FROM per, m) AS modularity,
+       coalesce((SELECT sum(w) FROM e WHERE lu <> lv), 0.0) AS cut_weight,
+       (SELECT count(*) FROM e WHERE lu <> lv) AS cut_edges
+"""
+
+# Element-wise mean of in-neighbours' embeddings (repeats count), else the node's own.
+PROPAGATE_MEAN_SQL = """
+WITH n AS (SELECT node_id, embedding FROM graph_nodes WHERE embedding IS NOT NULL),
+inc AS (
+    SELECT e.dst AS node_id, s.embedding, generate_subscripts(s.embedding, 1) AS i
+    FROM graph_edges e JOIN n s ON s.node_id = e.src
+),
+elems AS (
+    SELECT node_id, i, avg(embedding[i]::DOUBLE) AS x FROM inc GROUP BY node_id, i
+),
+mean AS (SELECT node_id, list(x ORDER BY i) AS embedding FROM elems GROUP BY node_id)
+SELECT n.node_id, coalesce(mean.embedding, n.embedding::DOUBLE[]) AS embedding
+FROM n LEFT JOIN mean USING (node_id)
+"""
+
+# Nodes within 2 hyperedge hops of the 20 smallest node ids that appear in hyperedges.
+HYPEREDGE_K_HOP_SQL = """
+WITH RECURSIVE inc AS (SELECT DISTINCT hid, unnest(nodes) AS node_id FROM hyperedges),
+inc2 AS (SELECT * FROM inc WHERE node_id IS NOT NULL),
+starts AS (SELECT DISTINCT node_id AS start FROM inc2 ORDER BY start LIMIT 20),
+nb AS (SELECT DISTINCT a.node_id AS x, b.node_id AS y FROM inc2 a JOIN inc2 b ON a.hid = b.hid),
+walk(start, node_id, hops) AS (
+    SELECT start, start, 0 FROM starts
+    UNION
+    SELECT w.start, nb.y, w.hops + 1 FROM walk w JOIN nb ON nb.x = w.node_id WHERE w.hops < 2
+)
+SELECT start, node_id, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY start, node_id
+"""

@@ -163,3 +163,18 @@ SELECT r.symbol, r.peak_ts, e.ts AS recovery_ts,
        r.rec_i - r.peak_i AS bars
 FROM rec r JOIN b e ON e.symbol = r.symbol AND e.i = r.rec_i
 """
+
+# EMA of hourly mean temperature, e_1 = x_1, e_t = 0.3 x_t + 0.7 e_{t-1}, in closed form:
+# e_t = 0.7^(t-1) x_1 + sum over 2 <= j <= t of 0.3 * 0.7^(t-j) x_j.
+EMA_SERIES_SQL = f"""
+WITH {CLEAN_READINGS_CTE},
+h AS (
+    SELECT station_id, date_trunc('hour', ts) AS hour, avg(value) AS value
+    FROM clean WHERE variable = 'tavg' GROUP BY 1, 2
+),
+n AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY hour) AS t FROM h)
+SELECT a.station_id, a.hour, a.value,
+       sum(CASE WHEN b.t = 1 THEN pow(0.7, a.t - 1) * b.value ELSE 0.3 * pow(0.7, a.t - b.t) * b.value END) AS ema
+FROM n a JOIN n b ON a.station_id = b.station_id AND b.t <= a.t AND a.t - b.t < 400
+GROUP BY a.station_id, a.hour, a.value
+"""
