@@ -301,8 +301,9 @@ def louvain(node_ids: DataFrame, wund: DataFrame, tol: float = 1e-9, max_rounds:
     """Community labels from modularity-gain moves of single nodes (one Louvain level).
 
     Each round computes, for every node, the gain of moving to each neighbouring
-    community; nodes with a positive best gain move, but only a hashed half per round so
-    neighbours do not swap back and forth. Stops when no node can gain more than ``tol``.
+    community; of the nodes with a positive best gain, a hashed half moves, plus those
+    with no such neighbour, so neighbours do not swap back and forth. Stops when no node
+    can gain more than ``tol``.
     """
     wadj = wund.select(F.col("u").alias("a"), F.col("v").alias("b"), "w").unionByName(
         wund.select(F.col("v").alias("a"), F.col("u").alias("b"), "w")
@@ -335,7 +336,19 @@ def louvain(node_ids: DataFrame, wund: DataFrame, tol: float = 1e-9, max_rounds:
         best = checkpoint(best)
         if best.isEmpty():
             return comm.select("node_id", F.col("community").cast("bigint").alias("community"))
-        movers = best.filter(F.pmod(F.xxhash64("node_id", F.lit(rnd)), F.lit(2)) == 0)
+        # a hashed half of the candidates moves, plus every candidate with no candidate
+        # neighbour: neighbours moving together could swap back and forth, loners cannot
+        ids = best.select("node_id")
+        crowded = (
+            wadj.join(ids.withColumnRenamed("node_id", "a"), "a")
+            .join(ids.withColumnRenamed("node_id", "b"), "b")
+            .select(F.col("a").alias("node_id"))
+            .distinct()
+        )
+        coin = F.pmod(F.xxhash64("node_id", F.lit(rnd)), F.lit(2)) == 0
+        movers = best.join(crowded.withColumn("_crowded", F.lit(True)), "node_id", "left").filter(
+            coin | F.col("_crowded").isNull()
+        )
         if movers.isEmpty():
             movers = best.orderBy(F.col("gain").desc(), "node_id").limit(1)
         comm = checkpoint(
