@@ -61,7 +61,11 @@ def preference_pairs(spark: SparkSession, base: str, min_gap: float = 0.1) -> Da
 
 
 def next_event_type(spark: SparkSession, base: str, top: int = 3) -> DataFrame:
-    """The most frequent successor types of each event type within users' sessions."""
+    """The most frequent successor types of each event type within users' sessions.
+
+    The successor is the next event of the same user by (ts, event_id); a pair where
+    either type is null is not counted, so an event without a type breaks the chain.
+    """
     ev = read_table(spark, base, "events")
     w = Window.partitionBy("user_id").orderBy("ts", "event_id")
     pairs = ev.select("event_type", F.lead("event_type").over(w).alias("next_type")).filter(

@@ -18,7 +18,7 @@ checked AS (
     FROM points p LEFT JOIN collections c USING (collection)
 ),
 clean AS (
-    SELECT point_id, collection, tenant, vector, lower(trim(category)) AS category, status, updated_at, geo
+    SELECT point_id, collection, tenant, vector, lower(trim(category)) AS category, status, updated_at, geo, body
     FROM (
         SELECT *, row_number() OVER (
             PARTITION BY point_id
@@ -148,3 +148,56 @@ pairs AS (
 )
 SELECT * FROM pairs WHERE distance_km <= 500.0
 """
+
+# Step size of each point's vector between consecutive valid changes, ordered by (ts, seq):
+# L2 distance over the seconds between them, when lengths agree and time moved forward.
+VECTOR_DRIFT_SQL = """
+WITH ch AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY seq ORDER BY received_at) AS rn FROM point_changes
+    ) WHERE rn = 1 AND lower(trim(op)) <> 'delete' AND vector IS NOT NULL
+      AND list_bool_and(list_transform(vector, lambda x: isfinite(x)))
+),
+o AS (
+    SELECT point_id, seq, ts, vector,
+           lag(vector) OVER w AS pv, lag(ts) OVER w AS pts
+    FROM ch WINDOW w AS (PARTITION BY point_id ORDER BY ts, seq)
+)
+SELECT point_id, seq,
+       list_distance(vector::DOUBLE[], pv::DOUBLE[]) / ((epoch_us(ts) - epoch_us(pts)) / 1e6) AS drift
+FROM o WHERE pv IS NOT NULL AND len(pv) = len(vector) AND ts > pts
+"""
+
+# Per collection: mean over dimensions with population std > 0 of |recent mean - mean| / std,
+# recent meaning updated in March 2025.
+EMBEDDING_SHIFT_SQL = f"""
+WITH {VALID_ROWS_CTE},
+e AS (
+    SELECT collection, updated_at, i, vector[i]::DOUBLE AS x
+    FROM (SELECT collection, updated_at, vector, generate_subscripts(vector, 1) AS i FROM clean)
+),
+d AS (
+    SELECT collection, i, avg(x) AS m, stddev_pop(x) AS s,
+           avg(x) FILTER (WHERE updated_at >= TIMESTAMPTZ '2025-03-01 00:00:00+00'
+                            AND updated_at < TIMESTAMPTZ '2025-04-01 00:00:00+00') AS r
+    FROM e GROUP BY collection, i
+)
+SELECT collection, avg(abs(r - m) / s) FILTER (WHERE s > 0) AS shift FROM d GROUP BY collection
+"""
+
+# Bigrams of adjacent words (lower-cased, split on white space) both over 3 bytes, the
+# first not a stop word, over valid point bodies; seen 3+ times, top 50 by count then phrase.
+KEY_PHRASES_SQL = f"""
+WITH {VALID_ROWS_CTE},
+w AS (SELECT point_id, string_split_regex(lower(body), '\\s+') AS ws FROM clean),
+b AS (
+    SELECT ws[i] AS a, ws[i + 1] AS b
+    FROM (SELECT ws, generate_subscripts(ws, 1) AS i FROM w) WHERE i < len(ws)
+),
+c AS (
+    SELECT a || ' ' || b AS phrase, count(*) AS count FROM b
+    WHERE strlen(a) > 3 AND strlen(b) > 3 AND a NOT IN ('the', 'and', 'for', 'with', 'that', 'this', 'from')
+    GROUP BY 1 HAVING count(*) >= 3
+)
+SELECT phrase, count FROM c ORDER BY count DESC, phrase LIMIT 50
+"""

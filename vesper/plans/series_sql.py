@@ -178,3 +178,18 @@ SELECT a.station_id, a.hour, a.value,
 FROM n a JOIN n b ON a.station_id = b.station_id AND b.t <= a.t AND a.t - b.t < 400
 GROUP BY a.station_id, a.hour, a.value
 """
+
+# The three most frequent next event types of each event type, per user by (ts, event_id),
+# nulls first; pairs where either type is null are not counted.
+NEXT_EVENT_TYPE_SQL = """
+WITH s AS (
+    SELECT event_type, lead(event_type) OVER w AS next_type
+    FROM events WINDOW w AS (PARTITION BY user_id ORDER BY ts ASC NULLS FIRST, event_id ASC NULLS FIRST)
+),
+c AS (
+    SELECT event_type, next_type, count(*) AS count FROM s
+    WHERE event_type IS NOT NULL AND next_type IS NOT NULL GROUP BY 1, 2
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY event_type ORDER BY count DESC, next_type) AS rank FROM c)
+SELECT event_type, CAST(rank AS INTEGER) AS rank, next_type, count FROM r WHERE rank <= 3
+"""
