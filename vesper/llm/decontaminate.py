@@ -108,4 +108,4 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` that hold no window of any item."""
     found = materialize(matches(docs, items, size).select(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).distinct(), "contaminated")
-    return docs.join(found, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_row")), "left_anti")
+    return docs.join(found, docs["doc_id"].cast("long").eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_row"]), "left_anti")

@@ -157,5 +157,6 @@ def repeat_to_mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), share
     """The rows of ``docs`` as often as the mix holds them, with their own columns only."""
     plan = mix(docs, weights, share, seed).filter("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_from"), F.col("copies").alias("_copies"))
     plan = plan.groupBy("_id", "_from").agg(F.max("_copies").alias("_copies"))
-    held = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]) & docs["source"].eqNullSafe(plan["_from"]))
-    return held.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*(docs[c] for c in docs.columns))
+    packed = docs.select(F.col("doc_id").alias("id"), F.col("source").alias("from"), F.struct(*docs.columns).alias("doc"))
+    held = packed.join(plan, F.col("id").eqNullSafe(F.col("_id")) & F.col("from").eqNullSafe(F.col("_from")))
+    return held.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select("doc.*")

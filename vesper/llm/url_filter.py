@@ -77,14 +77,15 @@ def _ratios(seen: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _threshold(scores: DataFrame) -> float:
-    """The score, to two decimals, from which up allowing is right most often for held-out
-    addresses of both verdicts, each verdict weighing the same."""
+    """The score from which up allowing is right most often for held-out addresses of both
+    verdicts, each verdict weighing the same: half-way between two scores, to two decimals."""
     bins = scores.groupBy(F.round("score", 2).alias("cut")).agg(F.sum((F.col("verdict") == "allow").cast("double")).alias("a"), F.sum((F.col("verdict") == "block").cast("double")).alias("b"))
     everything = Window.partitionBy(F.lit(0))
     above, below = everything.orderBy(F.desc("cut")), everything.orderBy("cut").rowsBetween(Window.unboundedPreceding, -1)
     right = F.sum("a").over(above) / F.greatest(F.sum("a").over(everything), F.lit(1.0)) + F.coalesce(F.sum("b").over(below), F.lit(0.0)) / F.greatest(F.sum("b").over(everything), F.lit(1.0))
-    best = bins.withColumn("right", right).orderBy(F.desc("right"), "cut").first()
-    return float(best["cut"]) - 0.005 if best else float("-inf")
+    lower = F.coalesce(F.lag("cut").over(everything.orderBy("cut")), F.col("cut") - 0.01)
+    best = bins.select("cut", ((F.col("cut") + lower) / 2).alias("middle"), right.alias("right")).orderBy(F.desc("right"), "cut").first()
+    return float(best["middle"]) if best else float("-inf")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
