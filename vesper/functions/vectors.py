@@ -92,14 +92,6 @@ def scale(a: Col, factor: float) -> Column:
     return F.transform(_c(a), lambda x: x.cast("double") * F.lit(factor))
 
 
-def normalize(a: Col) -> Column:
-    """Unit-length copy; a zero vector stays zero."""
-    n = norm(a)
-    return F.when(n == 0, F.transform(_c(a), lambda x: x.cast("double") * 0.0)).otherwise(
-        F.transform(_c(a), lambda x: x.cast("double") / n)
-    )
-
-
 def poincare_distance(a: Col, b: Col) -> Column:
     """Poincare-ball distance at curvature -1; infinite on the boundary."""
     diff = F.aggregate(
@@ -109,20 +101,3 @@ def poincare_distance(a: Col, b: Col) -> Column:
     )
     den = (F.lit(1.0) - sq_norm(a)) * (F.lit(1.0) - sq_norm(b))
     return F.when(den <= 0, F.lit(float("inf"))).otherwise(F.acosh(F.lit(1.0) + F.lit(2.0) * diff / den))
-
-
-def sign_bits(a: Col, words: int) -> Column:
-    """Bits ``v_i > 0`` packed least significant bit first into ``words`` 64-bit words."""
-    v = _c(a)
-    out = []
-    for w in range(words):
-        out.append(
-            F.aggregate(
-                F.sequence(F.lit(64 * w), F.least(F.lit(64 * w + 63), F.size(v) - 1)),
-                F.lit(0).cast("bigint"),
-                lambda acc, i: F.when(
-                    F.element_at(v, i + 1) > 0, acc | F.shiftleft(F.lit(1).cast("bigint"), i - F.lit(64 * w))
-                ).otherwise(acc),
-            )
-        )
-    return F.array(*out)

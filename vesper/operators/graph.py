@@ -3,11 +3,13 @@
 Iterative algorithms (traversals, components, PageRank, Louvain, spanning forests) run
 one DataFrame join per round from the driver and cut lineage with ``checkpoint()``
 into the session's checkpoint folder every round, so a lost executor recomputes at
-most one round. Each loop has a round cap and raises when a fixed point is not met.
+most one round. Searches run until a round finds nothing new, however deep the graph is.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -15,8 +17,6 @@ from pyspark.sql import functions as F
 
 from vesper.session import materialize
 
-MAX_ROUNDS = 200
-
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise one round's table in the shared work folder and cut its lineage."""
@@ -51,7 +51,10 @@ def two_hop(nodes: DataFrame, edges: DataFrame, a_label: str, e1_type: str, b_la
 
 
 def degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Out and in degree of every node; repeated edges count each, self loops in both."""
+    """Out and in degree of every node; repeated edges count each, self loops in both.
+    Edges to or from a missing node do not count."""
+    ids = nodes.select("node_id")
+    edges = edges.join(ids, edges["src"] == ids["node_id"], "left_semi").join(ids, F.col("dst") == ids["node_id"], "left_semi")
     out = edges.groupBy(F.col("src").alias("node_id")).agg(F.count("*").alias("out_degree"))
     inn = edges.groupBy(F.col("dst").alias("node_id")).agg(F.count("*").alias("in_degree"))
     return (
@@ -113,8 +116,7 @@ def bfs_hops(starts: DataFrame, edges: DataFrame, max_hops: int | None = None, i
         visited = s.select("start", F.col("start").alias("node_id"), F.lit(0).alias("hops")).limit(0)
         frontier = s.select("start", F.col("start").alias("node_id"))
     visited = checkpoint(visited)
-    limit = max_hops if max_hops is not None else MAX_ROUNDS
-    for h in range(1, limit + 1):
+    for h in count(1) if max_hops is None else range(1, max_hops + 1):
         nxt = (
             frontier.join(adj, "node_id")
             .select("start", F.col("_next").alias("node_id"))
@@ -126,9 +128,6 @@ def bfs_hops(starts: DataFrame, edges: DataFrame, max_hops: int | None = None, i
             break
         visited = checkpoint(visited.unionByName(nxt.withColumn("hops", F.lit(h))))
         frontier = nxt
-    else:
-        if max_hops is None:
-            raise RuntimeError("traversal did not reach a fixed point within the round cap")
     return visited.withColumn("hops", F.col("hops").cast("int"))
 
 
@@ -143,7 +142,7 @@ def weighted_paths(starts: DataFrame, edges: DataFrame, weight: str = "weight")
     ).groupBy("node_id", "_next").agg(F.min("_w").alias("_w"))
     dist = checkpoint(starts.select("start", F.col("start").alias("node_id"), F.lit(0.0).alias("cost")).distinct())
     frontier = dist
-    for _ in range(MAX_ROUNDS):
+    while True:
         cand = (
             frontier.join(w, "node_id")
             .select("start", F.col("_next").alias("node_id"), (F.col("cost") + F.col("_w")).alias("cost"))
@@ -160,7 +159,6 @@ def weighted_paths(starts: DataFrame, edges: DataFrame, weight: str = "weight")
             dist.join(better.select("start", "node_id"), ["start", "node_id"], "left_anti").unionByName(better)
         )
         frontier = better
-    raise RuntimeError("shortest paths did not converge within the round cap")
 
 
 # --- undirected views -------------------------------------------------------------
@@ -209,7 +207,7 @@ def connected_components(node_ids: DataFrame, und: DataFrame) -> DataFrame:
     pointer jumping; rounds grow with the log of the diameter in practice)."""
     adj = both_directions(und)
     labels = checkpoint(node_ids.select("node_id", F.col("node_id").alias("comp")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         nb = adj.join(labels.select(F.col("node_id").alias("b"), F.col("comp").alias("_c")), "b").groupBy(
             F.col("a").alias("node_id")
         ).agg(F.min("_c").alias("_n"))
@@ -225,7 +223,6 @@ def connected_components(node_ids: DataFrame, und: DataFrame) -> DataFrame:
         labels = jump
         if changed.isEmpty():
             return labels
-    raise RuntimeError("components did not converge within the round cap")
 
 
 def clustering_coefficients(und: DataFrame) -> DataFrame:
@@ -297,13 +294,13 @@ def modularity(labels: DataFrame, wund: DataFrame) -> DataFrame:
     return q.withColumn("_one", F.lit(0)).join(cut.withColumn("_one", F.lit(0)), "_one").drop("_one")
 
 
-def louvain(node_ids: DataFrame, wund: DataFrame, tol: float = 1e-9, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def louvain(node_ids: DataFrame, wund: DataFrame, tol: float = 1e-9, max_rounds: int = 200) -> DataFrame:
     """Community labels from modularity-gain moves of single nodes (one Louvain level).
 
     Each round computes, for every node, the gain of moving to each neighbouring
     community; of the nodes with a positive best gain, a hashed half moves, plus those
     with no such neighbour, so neighbours do not swap back and forth. Stops when no node
-    can gain more than ``tol``.
+    can gain more than ``tol``; after ``max_rounds`` the communities reached so far are returned.
     """
     wadj = wund.select(F.col("u").alias("a"), F.col("v").alias("b"), "w").unionByName(
         wund.select(F.col("v").alias("a"), F.col("u").alias("b"), "w")
@@ -356,7 +353,7 @@ def louvain(node_ids: DataFrame, wund: DataFrame, tol: float = 1e-9, max_rounds:
                 "node_id", F.coalesce("target", "community").alias("community"), "k"
             )
         )
-    raise RuntimeError("louvain moves did not settle within the round cap")
+    return comm.select("node_id", F.col("community").cast("bigint").alias("community"))
 
 
 def bfs_forest(node_ids: DataFrame, und: DataFrame, roots: DataFrame) -> DataFrame:
@@ -366,7 +363,7 @@ def bfs_forest(node_ids: DataFrame, und: DataFrame, roots: DataFrame) -> DataFra
     adj = both_directions(und)
     visited = checkpoint(roots.select("node_id", F.lit(None).cast("bigint").alias("parent"), F.array("node_id").alias("path")))
     frontier = visited
-    for _ in range(MAX_ROUNDS):
+    while True:
         cand = (
             frontier.select(F.col("node_id").alias("a"), "path")
             .join(adj, "a")
@@ -381,7 +378,6 @@ def bfs_forest(node_ids: DataFrame, und: DataFrame, roots: DataFrame) -> DataFra
             return visited
         visited = checkpoint(visited.unionByName(nxt))
         frontier = nxt
-    raise RuntimeError("spanning forest did not finish within the round cap")
 
 
 def bridges(node_ids: DataFrame, und: DataFrame) -> DataFrame:

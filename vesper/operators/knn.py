@@ -52,7 +52,8 @@ def exact_distances(metric: str, q: np.ndarray, c: np.ndarray) -> np.ndarray:
         den = nq * nc
         with np.errstate(divide="ignore", invalid="ignore"):
             sim = np.where(den == 0, 0.0, d / np.where(den == 0, 1.0, den))
-        return 1.0 - sim
+        # equal vectors are at distance 0, not at a rounding error on either side of it
+        return np.where((c == q).all(axis=1) & (den > 0), 0.0, 1.0 - sim)
     if metric == "euclidean":
         diff = c - q
         return np.sqrt(np.einsum("ij,ij->i", diff, diff))

@@ -219,8 +219,3 @@ def dedupe_feed(changes: DataFrame) -> DataFrame:
     first = changes.groupBy("seq").agg(F.min_by(F.struct(*[F.col(c) for c in changes.columns]), F.col("received_at")).alias("r"))
     rows = first.select("r.*")
     return rows.filter(F.lower(F.trim(F.col("op"))).isin("insert", "update", "delete"))
-
-
-def row_number_first(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

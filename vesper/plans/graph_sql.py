@@ -7,8 +7,8 @@ names, and compare them with the Spark jobs.
 # In and out degree of every node; edges to missing nodes are ignored.
 GRAPH_DEGREES_SQL = """
 SELECT n.node_id,
-       (SELECT count(*) FROM graph_edges e WHERE e.src = n.node_id) AS out_degree,
-       (SELECT count(*) FROM graph_edges e WHERE e.dst = n.node_id) AS in_degree
+       (SELECT count(*) FROM graph_edges e WHERE e.src = n.node_id AND e.dst IN (SELECT node_id FROM graph_nodes)) AS out_degree,
+       (SELECT count(*) FROM graph_edges e WHERE e.dst = n.node_id AND e.src IN (SELECT node_id FROM graph_nodes)) AS in_degree
 FROM graph_nodes n
 """
 

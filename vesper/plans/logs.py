@@ -63,11 +63,12 @@ def preference_pairs(spark: SparkSession, base: str, min_gap: float = 0.1) -> Da
 def next_event_type(spark: SparkSession, base: str, top: int = 3) -> DataFrame:
     """The most frequent successor types of each event type within users' sessions.
 
-    The successor is the next event of the same user by (ts, event_id); a pair where
-    either type is null is not counted, so an event without a type breaks the chain.
+    The successor is the next event of the same user by (ts, event_id, event_type). Events without
+    a user belong to no session. A pair where either type is null is not counted, so an event
+    without a type breaks the chain.
     """
-    ev = read_table(spark, base, "events")
-    w = Window.partitionBy("user_id").orderBy("ts", "event_id")
+    ev = read_table(spark, base, "events").filter(F.col("user_id").isNotNull())
+    w = Window.partitionBy("user_id").orderBy("ts", "event_id", "event_type")
     pairs = ev.select("event_type", F.lead("event_type").over(w).alias("next_type")).filter(
         F.col("next_type").isNotNull() & F.col("event_type").isNotNull()
     )
@@ -79,32 +80,35 @@ def next_event_type(spark: SparkSession, base: str, top: int = 3) -> DataFrame:
 
 
 def query_patterns(
-    spark: SparkSession, base: str, per_collection: int = 8, min_queries: int = 3, min_confidence: float = 0.3
+    spark: SparkSession, base: str, per_collection: int = 8, min_queries: int = 3, min_confidence: float = 0.2
 ) -> DataFrame:
     """Query patterns: k-means of valid logged query vectors per collection, with the
-    upper-median k and ef_search, mean latency and a confidence
-    0.7 * min(n / 100, 1) + 0.3 / (1 + mean squared distance to the centroid);
-    patterns with fewer than ``min_queries`` queries or a low confidence are pruned."""
+    upper-median k and ef_search (values that were logged), mean latency and a confidence.
+
+    Confidence is how tight the pattern is beside the others of its collection, 1 / (1 + its
+    spread / their mean spread), times n / (n + 5), which discounts patterns of few queries.
+    Patterns with fewer than ``min_queries`` queries or a low confidence are pruned."""
     q = inputs.vector_queries(spark, base)
     n = F.count("*").over(Window.partitionBy("collection"))
     sized = q.withColumn("_k", F.least(F.lit(per_collection), n))
     _, assign, _ = Q.lloyd(sized, k=F.col("_k"), max_iter=20, groups=["collection"], id_col="query_id", vec="query_vector")
     j = assign.join(q.select("query_id", "k", "ef_search", "latency_ms"), "query_id")
-    pct = F.percentile
     agg = j.groupBy("collection", F.col("cluster").alias("pattern")).agg(
         F.count("*").alias("queries"),
-        pct(F.col("k"), F.lit(0.5)).alias("_k"),
-        pct(F.col("ef_search"), F.lit(0.5)).alias("_ef"),
+        F.expr("-percentile_disc(0.5) WITHIN GROUP (ORDER BY -k)").alias("_k"),
+        F.expr("-percentile_disc(0.5) WITHIN GROUP (ORDER BY -ef_search)").alias("_ef"),
         F.avg("latency_ms").alias("mean_latency_ms"),
         F.avg(F.col("distance") * F.col("distance")).alias("_var"),
     )
-    conf = 0.7 * F.least(F.col("queries") / 100.0, F.lit(1.0)) + 0.3 / (1.0 + F.col("_var"))
+    usual = F.avg("_var").over(Window.partitionBy("collection"))
+    tight = 1.0 / (1.0 + F.when(usual > 0, F.col("_var") / usual).otherwise(0.0))
+    conf = tight * F.col("queries") / (F.col("queries") + 5.0)
     out = agg.select(
         "collection",
         "pattern",
         F.col("queries").cast("bigint"),
-        F.ceil("_k").cast("int").alias("k"),
-        F.ceil("_ef").cast("int").alias("ef_search"),
+        F.col("_k").cast("int").alias("k"),
+        F.col("_ef").cast("int").alias("ef_search"),
         "mean_latency_ms",
         conf.alias("confidence"),
     )

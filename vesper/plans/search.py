@@ -206,63 +206,25 @@ def linear_fuse(spark: SparkSession, base: str, alpha: float = 0.5) -> DataFrame
     return _final_top(fused, lq, "score").select("query_id", "rank", "point_id", "score")
 
 
-# Intent words that steer the adaptive blend toward keyword or vector scores.
-NAVIGATIONAL_WORDS = ("website", "login", "home", "official", "download")
-TRANSACTIONAL_WORDS = ("buy", "purchase", "order", "price", "cheap", "best", "deal")
-INFORMATIONAL_WORDS = ("how", "what", "why", "when", "where", "guide", "tutorial", "explain")
-
-
 def adaptive_alpha(queries: DataFrame, idf: DataFrame) -> DataFrame:
-    """Per-query vector weight from the query's own features.
+    """(query_id, alpha): the weight of the vector score, from how well words can serve the query.
 
-    alpha = 0.5 + 0.1*clamp(norm - 1, +-1) - 0.05*clamp(terms - 3, +-3)
-            + 0.15*clamp(mean idf - 3, +-3) - 0.2*[exact-match intent]
-            + intent shift (navigational -0.15, transactional -0.05, informational +0.1),
-    clamped to [0, 1]. Exact-match intent: at most 2 terms, or a term with a digit
-    of 3 to 20 bytes.
+    Keywords earn trust by the share of the query's terms that the corpus has, times how rare
+    those terms are on average (1 for a term of a single document, near 0 for one of nearly
+    all). alpha is 1 less that trust: a query of rare names relies on keywords, one of common or unknown
+    words on its vector. Without a valid vector alpha is 0.
     """
-    qt = queries.select("query_id", F.explode_outer(tokens("query_text", 1)).alias("term"))
-    per = qt.join(idf, "term", "left").groupBy("query_id").agg(
-        F.count("term").alias("n_terms"),
-        F.avg(F.coalesce("idf", F.lit(0.0))).alias("avg_idf"),
-        F.max(
-            F.when(
-                F.col("term").rlike("[0-9]") & F.octet_length("term").between(3, 20), F.lit(1)
-            ).otherwise(0)
-        ).alias("coded"),
-        F.max(F.col("term").isin(*NAVIGATIONAL_WORDS).cast("int")).alias("nav"),
-        F.max(F.col("term").isin(*TRANSACTIONAL_WORDS).cast("int")).alias("trans"),
-        F.max(F.col("term").isin(*INFORMATIONAL_WORDS).cast("int")).alias("info"),
-    )
-    q = queries.select(
-        "query_id", F.when(F.col("valid_vector"), V.norm("query_vector")).otherwise(F.lit(0.0)).alias("qnorm")
-    ).join(per, "query_id", "left")
-
-    def clamp(x, lo, hi):
-        return F.least(F.greatest(x, F.lit(lo)), F.lit(hi))
-
-    n_terms = F.coalesce(F.col("n_terms"), F.lit(0))
-    exact = (n_terms <= 2) | (F.coalesce(F.col("coded"), F.lit(0)) == 1)
-    shift = (
-        F.when(F.col("nav") == 1, F.lit(-0.15))
-        .when(F.col("trans") == 1, F.lit(-0.05))
-        .when(F.col("info") == 1, F.lit(0.1))
-        .otherwise(F.lit(0.0))
-    )
-    a = (
-        F.lit(0.5)
-        + 0.1 * clamp(F.col("qnorm") - 1.0, -1.0, 1.0)
-        - 0.05 * clamp(n_terms - 3.0, -3.0, 3.0)
-        + 0.15 * clamp(F.coalesce(F.col("avg_idf"), F.lit(0.0)) - 3.0, -3.0, 3.0)
-        + F.when(exact, F.lit(-0.2)).otherwise(F.lit(0.0))
-        + shift
-    )
-    return q.select("query_id", clamp(a, 0.0, 1.0).alias("alpha"))
+    top = F.broadcast(idf.agg(F.max("idf").alias("_top")))
+    terms = queries.select("query_id", F.explode(F.array_distinct(tokens("query_text", 1))).alias("term"))
+    known = terms.join(idf.join(top, F.lit(True)).select("term", (F.col("idf") / F.col("_top")).alias("rarity")), "term", "left")
+    trust = known.groupBy("query_id").agg((F.sum(F.coalesce("rarity", F.lit(0.0))) / F.count("*")).alias("trust"))
+    alpha = F.when(F.col("valid_vector"), 1.0 - F.coalesce("trust", F.lit(0.0))).otherwise(0.0)
+    return queries.join(trust, "query_id", "left").select("query_id", alpha.alias("alpha"))
 
 
 def adaptive_fuse(spark: SparkSession, base: str) -> DataFrame:
-    """Blend normalised vector and keyword scores with a per-query alpha from the
-    query's norm, term count, mean idf and intent words."""
+    """Blend normalised vector and keyword scores with a per-query weight that follows how rare
+    the query's words are."""
     lq, vec, kw = _branches(spark, base)
     pts = inputs.valid_points(spark, base, ("body",))
     postings, _, stats = build_bm25_index(pts, "point_id", "body", min_bytes=2)
@@ -358,14 +320,13 @@ def rag_context(
 ) -> DataFrame:
     """Numbered, token-capped context of the most relevant point bodies per query.
 
-    Candidates: top k docs_main neighbours with relevance (1 - distance) >= min_relevance,
+    Candidates: top k docs_main neighbours, or as many as the search asked for, with relevance (1 - distance) >= min_relevance,
     kept in rank order while the running token sum (UTF-8 bytes // 4) stays within budget.
     """
     q = _docs_queries(spark, base)
     pts = _docs_points(spark, base, ("body",))
-    top = knn_join(q, pts, k=k, metric="cosine", groups=["collection"]).filter(
-        (F.lit(1.0) - F.col("distance")) >= min_relevance
-    )
+    top = knn_join(q, pts, k=k, metric="cosine", groups=["collection"]).join(q.select("query_id", F.col("k").alias("_asked")), "query_id")
+    top = top.filter(((F.lit(1.0) - F.col("distance")) >= min_relevance) & (F.col("rank") <= F.col("_asked")))
     docs = top.join(pts.select("point_id", "body"), "point_id").withColumn(
         "_tok", F.floor(F.octet_length("body") / 4).cast("bigint")
     )
@@ -493,21 +454,6 @@ def sparse_top(vec: str, nnz: int) -> F.Column:
     return F.transform(v, lambda x, i: F.when(F.array_contains(keep, i), x.cast("double")).otherwise(F.lit(0.0)))
 
 
-def sparse_vectors(df: DataFrame, vec: str, nnz: int = 8) -> DataFrame:
-    """The sparse form (dim, sorted indices, values) of each vector's nnz largest entries."""
-    v = F.col(vec)
-    ranked = F.array_sort(F.transform(v, lambda x, i: F.struct((-F.abs(x.cast("double"))).alias("m"), i.alias("i"))))
-    idx = F.array_sort(F.transform(F.slice(ranked, 1, nnz), lambda s: s["i"]))
-    return df.withColumn(
-        "sparse",
-        F.struct(
-            F.size(v).alias("dim"),
-            idx.alias("indices"),
-            F.transform(idx, lambda i: F.element_at(v, i + 1)).alias("values"),
-        ),
-    )
-
-
 def sparse_search(spark: SparkSession, base: str, k: int = 10, nnz: int = 8) -> DataFrame:
     """Top-k sparse dot products (8 largest magnitudes of each vector), docs_main.
 

@@ -179,12 +179,13 @@ FROM n a JOIN n b ON a.station_id = b.station_id AND b.t <= a.t AND a.t - b.t <
 GROUP BY a.station_id, a.hour, a.value
 """
 
-# The three most frequent next event types of each event type, per user by (ts, event_id),
+# The three most frequent next event types of each event type, per user by (ts, event_id, event_type),
 # nulls first; pairs where either type is null are not counted.
 NEXT_EVENT_TYPE_SQL = """
 WITH s AS (
     SELECT event_type, lead(event_type) OVER w AS next_type
-    FROM events WINDOW w AS (PARTITION BY user_id ORDER BY ts ASC NULLS FIRST, event_id ASC NULLS FIRST)
+    FROM events WHERE user_id IS NOT NULL
+    WINDOW w AS (PARTITION BY user_id ORDER BY ts ASC NULLS FIRST, event_id ASC NULLS FIRST, event_type ASC NULLS FIRST)
 ),
 c AS (
     SELECT event_type, next_type, count(*) AS count FROM s

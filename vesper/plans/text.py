@@ -9,24 +9,20 @@ from vesper.operators.text import embed_bytes, key_phrases as _key_phrases
 from vesper.plans import inputs
 from vesper.sources.tables import read_table
 
-# Secret and unsafe-code rules: (rule, severity, Java regular expression).
+# Rules of the scan: (rule, severity, Java regular expression). The token rules follow the
+# formats that the issuers document; the code rules name calls that run or load foreign input.
 SCAN_RULES = (
-    ("no-hardcoded-password", "critical", r"(?i)password\s*=\s*['\"][^'\"]+['\"]"),
-    ("no-hardcoded-apikey", "critical", r"(?i)api[_-]?key\s*=\s*['\"][^'\"]+['\"]"),
-    ("no-hardcoded-secret", "critical", r"(?i)secret\s*=\s*['\"][^'\"]+['\"]"),
-    ("no-hardcoded-private-key", "critical", r"(?i)private[_-]?key\s*=\s*['\"][^'\"]+['\"]"),
-    ("no-eval", "high", r"eval\s*\("),
-    ("no-exec", "high", r"exec\s*\("),
-    ("no-function-constructor", "high", r"Function\s*\("),
-    ("no-shell-exec", "high", r"child_process.*exec\("),
-    ("sql-injection-risk", "high", r"(?i)SELECT\s+.*\s+FROM.*\+"),
-    ("sql-injection-template", "high", r"(?i)`SELECT.*\$\{"),
-    ("xss-risk", "medium", r"dangerouslySetInnerHTML"),
-    ("no-inner-html", "medium", r"innerHTML\s*="),
-    ("no-document-write", "medium", r"document\.write\s*\("),
-    ("template-injection", "low", r"\$\{.*\}"),
-    ("regex-injection", "medium", r"new\s+RegExp\s*\([^)]*\+"),
-    ("unhandled-error", "low", r"\.on\s*\(\s*['\"]error['\"]"),
+    ("private key block", "critical", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    ("cloud access key id", "critical", r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b"),
+    ("code host token", "critical", r"\bgh[pousr]_[A-Za-z0-9]{36,}\b"),
+    ("chat bot token", "critical", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
+    ("signed web token", "high", r"\beyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    ("credentials in address", "high", r"\b[a-z][a-z0-9+.-]*://[^\s/:@]+:[^\s/@]+@[^\s/]+"),
+    ("assigned credential", "high", r"(?i)\b(?:passphrase|passwd|password|secret|token)\b[\"']?\s*[:=]\s*[\"']?[^\s\"']{8,}"),
+    ("long hexadecimal string", "medium", r"\b[0-9a-f]{32,}\b"),
+    ("shell pipe from network", "high", r"\b(?:curl|wget)\b[^|\n]*\|\s*(?:sudo\s+)?(?:ba|z)?sh\b"),
+    ("unsafe deserialisation", "medium", r"\b(?:pickle\.loads?|yaml\.unsafe_load|marshal\.loads?)\("),
+    ("certificate checks off", "medium", r"(?i)\bverify\s*=\s*false\b|--insecure\b"),
 )
 
 
@@ -36,9 +32,10 @@ def key_phrases(spark: SparkSession, base: str) -> DataFrame:
 
 
 def embed_text_bytes(spark: SparkSession, base: str, dim: int = 64) -> DataFrame:
-    """Byte-folding embedding of each point's body (latest landed row per point)."""
+    """Byte-folding embedding of each point's body: the earliest landed one, the smallest
+    text among bodies landed at the same time."""
     pts = read_table(spark, base, "points").filter(F.col("body").isNotNull())
-    one = pts.groupBy("point_id").agg(F.max_by("body", "updated_at").alias("body"))
+    one = pts.groupBy("point_id").agg(F.min_by("body", F.struct("updated_at", "body")).alias("body"))
     return one.select("point_id", embed_bytes("body", dim).alias("embedding"))
 
 

@@ -47,6 +47,8 @@ def work_dir(spark: SparkSession) -> str:
         return _local(path)
     path = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not path:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="vesper-")
     sc.setCheckpointDir(path)
     return _local(sc.getCheckpointDir() or path)
