@@ -28,49 +28,22 @@ from pyspark.sql import functions as F
 #: A block ends with the document that brings it to this many ids.
 BLOCK_TOKENS = 1 << 18
 #: Pieces of text whose ids a task remembers.
-MEMORY = 700_000
+MEMORY = 1_200_000
+#: Documents encoded at a time.
+GROUP = 64
 
 #: Letters with the space before them, up to white space or ASCII punctuation; else all up to
 #: white space; or white space. The tokenizer cuts the text at each of these places too.
 PIECES = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\s!-@\[-`{-~]|\Z)| ?\S+|\s+(?!\S)|\s")
 
 
-class _Pieces(dict):
-    """Ids of pieces of text; an unknown piece goes through the library."""
-
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) > MEMORY:
-            self.clear()
-        self[piece] = ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
-
-
-class _Words(dict):
-    """Ids of what follows a space up to the next space, the first space included."""
-
-    def __init__(self, pieces: _Pieces):
-        self.pieces = pieces
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise ValueError("more than one white-space character before a word")
-        ids = b"".join([self.pieces[p] for p in PIECES.findall(" " + word)])
-        if "\n" not in word:
-            if len(self) > MEMORY:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 class Encoder:
     """Ids of whole texts from a byte-level BPE file of the ``tokenizers`` library.
 
     Words repeat, so each distinct piece goes through the library once and its ids are
-    reused. Texts in which pieces could be cut differently (special tokens, control
-    characters that only Python takes for white space) go through the library whole.
+    reused, as are those of each word with the space before it. Texts in which pieces could
+    be cut differently (special tokens, control characters that only Python takes for white
+    space) go through the library whole.
     """
 
     def __init__(self, path: str):
@@ -79,18 +52,42 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.whole = [*"\x1c\x1d\x1e\x1f", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
-        self.pieces = _Pieces(self.tokenizer)
-        self.words = _Words(self.pieces)
-
-    def __call__(self, text: str) -> np.ndarray:
-        if any(t in text for t in self.whole):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        first, *rest = text.split(" ")
-        try:
-            ids = [*map(self.pieces.__getitem__, PIECES.findall(first)), *map(self.words.__getitem__, rest)]
-        except ValueError:
-            ids = map(self.pieces.__getitem__, PIECES.findall(text))
-        return np.frombuffer(b"".join(ids), "<u4")
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _library(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _join(self, cut: list[list[str]]) -> list[bytes]:
+        """Ids of texts that are cut into pieces."""
+        new = list(set().union(*cut).difference(self.pieces))
+        self.pieces.update(zip(new, self._library(new), strict=True))
+        return [b"".join(map(self.pieces.__getitem__, p)) for p in cut]
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.words) > MEMORY or len(self.pieces) > MEMORY:
+            self.words.clear()
+            self.pieces.clear()
+        split = [t.split(" ") for t in texts]
+        new = set().union(*(s[1:] for s in split)).difference(self.words)
+        # more than one white-space character in a row: such texts are cut as a whole
+        runs = {w for w in new if not w or w[0].isspace()}
+        new = list(new - runs)
+        self.words.update(zip(new, self._join([PIECES.findall(" " + w) for w in new]), strict=True))
+        starts = self._join([PIECES.findall(s[0]) for s in split])
+        out = []
+        for text, start, words in zip(texts, starts, split, strict=True):
+            if any(t in text for t in self.whole):
+                ids = self._library([text])[0]
+            elif runs and not runs.isdisjoint(words[1:]):
+                ids = self._join([PIECES.findall(text)])[0]
+            else:
+                ids = b"".join([start, *map(self.words.__getitem__, words[1:])])
+            out.append(np.frombuffer(ids, "<u4"))
+        for w in new:  # words joined by a line break hardly ever come again
+            if "\n" in w:
+                del self.words[w]
+        return out
 
 
 @cache
@@ -98,6 +95,14 @@ def _encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def _encoded(batch: pa.RecordBatch, path: str) -> Iterator[tuple[int | None, int, np.ndarray]]:
+    """(doc_id, shard, ids) of each row."""
+    for i in range(0, batch.num_rows, GROUP):
+        part = batch.slice(i, GROUP)
+        texts = [t or "" for t in part["text"].to_pylist()]
+        yield from zip(part["doc_id"].to_pylist(), part["shard"].to_pylist(), _encoder(path)(texts), strict=True)
+
+
 def vocabulary_bits(path: str) -> int:
     """Bits that the largest id of a tokenizer file needs."""
     from tokenizers import Tokenizer
@@ -142,8 +147,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int | None
             )
 
         for b in batches:
-            for doc, shard, text in zip(b["doc_id"].to_pylist(), b["shard"].to_pylist(), b["text"], strict=True):
-                found = np.concatenate([_encoder(tokenizer)(text.as_py() or ""), tail])
+            for doc, shard, found in _encoded(b, tokenizer):
+                found = np.concatenate([found, tail])
                 ids.append(doc)
                 counts.append(len(found))
                 parts.append(found)
