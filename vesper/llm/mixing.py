@@ -27,7 +27,7 @@ from vesper.llm.text import utf8
 from vesper.session import materialize
 
 #: Documents that trade in one task.
-CHUNK = 20_000
+CHUNK = 2_000
 #: Probabilities this near to 0 or 1 count as reached; they come from rounding errors.
 TINY = 1e-9
 #: A source gives at most this many times its size.
