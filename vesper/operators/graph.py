@@ -97,6 +97,32 @@ def detach_delete(nodes: DataFrame, edges: DataFrame, label: str) -> tuple[DataF
     return keep_nodes, e
 
 
+def graph_stats(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(measure, name, value): number of nodes and edges, nodes of each label, edges of each type,
+    and density, the share of node pairs with an edge in either direction. Edges to or from a missing
+    node do not count; a label counts once a node."""
+    ids = nodes.select("node_id")
+    real = edges.join(ids, edges["src"] == ids["node_id"], "left_semi").join(ids, F.col("dst") == ids["node_id"], "left_semi")
+
+    def rows(df: DataFrame, measure: str, name: F.Column) -> DataFrame:
+        return df.select(F.lit(measure).alias("measure"), name.alias("name"), F.col("n").cast("double").alias("value"))
+
+    total = nodes.agg(F.count("*").alias("n"))
+    labels = nodes.select(F.explode(F.array_distinct("labels")).alias("label")).filter("label is not null").groupBy("label").agg(F.count("*").alias("n"))
+    types = upper_type(real).groupBy("type").agg(F.count("*").alias("n"))
+    pairs = simple_undirected(real).agg(F.count("*").alias("pairs"))
+    share = F.when(F.col("n") < 2, 0.0).otherwise(F.col("pairs") / (F.col("n") * (F.col("n") - 1) / 2))
+    density = total.withColumn("_one", F.lit(0)).join(pairs.withColumn("_one", F.lit(0)), "_one").select(share.alias("n"))
+    everything = F.lit("all")
+    return (
+        rows(total, "nodes", everything)
+        .union(rows(real.agg(F.count("*").alias("n")), "edges", everything))
+        .union(rows(labels, "label", F.col("label")))
+        .union(rows(types, "type", F.col("type")))
+        .union(rows(density, "density", everything))
+    )
+
+
 # --- traversals -------------------------------------------------------------------
 
 

@@ -32,6 +32,11 @@ def graph_degrees(spark: SparkSession, base: str) -> DataFrame:
     return G.degrees(_nodes(spark, base), _edges(spark, base))
 
 
+def graph_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Size and density of the graph, with nodes by label and edges by type, as (measure, name, value)."""
+    return G.graph_stats(_nodes(spark, base), _edges(spark, base))
+
+
 def dangling_edges(spark: SparkSession, base: str) -> DataFrame:
     """Edges whose endpoint is not a node, quarantined; valid edges are written too."""
     valid, bad = G.dangling_edges(_nodes(spark, base), _edges(spark, base))
@@ -196,3 +201,10 @@ def gcn_layer(spark: SparkSession, base: str, dim: int = 16, out: int = 16) -> D
     n, e = _nodes(spark, base), _edges(spark, base)
     w, b = gcn_weights(dim, out)
     return G.gcn(n, e, w, b)
+
+
+def export_triples(spark: SparkSession, base: str) -> DataFrame:
+    """Write all RDF statements as N-Triples text files and return their lines as read back."""
+    path = new_table_path(spark, "triples_nt")
+    R.n_triples(read_table(spark, base, "triples")).write.text(path)
+    return spark.read.text(path).withColumnRenamed("value", "line")

@@ -59,3 +59,37 @@ def scan_findings(docs: DataFrame, id_col: str, text: str, rules=SCAN_RULES) ->
 def scan_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Secret-like strings and unsafe-code patterns in valid point bodies."""
     return scan_findings(inputs.valid_points(spark, base, ("body",)), "point_id", "body")
+
+
+def _text_rules() -> dict[str, F.Column]:
+    """Filters on metadata keys and body words. A key exists if it has a value other than JSON null."""
+    meta = F.try_parse_json("metadata")
+
+    def key(name: str) -> F.Column:
+        return F.variant_get(meta, f"$.{name}", "variant")
+
+    def exists(name: str) -> F.Column:
+        return key(name).isNotNull() & ~F.coalesce(F.is_variant_null(key(name)), F.lit(False))
+
+    def has_words(text: str) -> F.Column:
+        found = F.split(F.lower("body"), r"\s+")
+        return F.size(F.array_except(F.array(*map(F.lit, text.lower().split())), found)) == 0
+
+    category = F.when(F.schema_of_variant(key("category")) == "STRING", F.variant_get(meta, "$.category", "string"))
+    return {
+        "has_city": exists("city"),
+        "no_score": ~exists("score"),
+        "null_age": F.is_variant_null(key("age")),
+        "cafe": has_words("CAFÉ"),
+        "two_words": has_words("café BreBre"),
+        "starts": category.startswith("s"),
+        "ends": category.endswith("s"),
+        "within": category.contains("a"),
+    }
+
+
+def payload_text_filter(spark: SparkSession, base: str) -> DataFrame:
+    """(rule, point_id) of the valid points that pass each rule on presence, null, words or text."""
+    points = inputs.valid_points(spark, base, ("body", "metadata"))
+    passed = F.array(*(F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for name, c in _text_rules().items()))
+    return points.select(F.explode(F.array_compact(passed)).alias("rule"), "point_id")
