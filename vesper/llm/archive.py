@@ -36,8 +36,12 @@ def write_archive(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z
     keyed = rows.select("page_id", "url", "payload", F.sha2("payload", 256).alias("sha256"))
 
     stored = keyed.groupBy("sha256").agg(F.max("page_id").alias("last_id"))
-    holder = keyed.join(stored.select(F.col("sha256").alias("_sha"), "last_id"), (F.col("sha256") == F.col("_sha")) & F.col("page_id").eqNullSafe(F.col("last_id")), "left_semi")
-    holder.select("sha256", "payload").dropDuplicates(["sha256"]).write.parquet(f"{path}/payloads")
+    # joined and made unique by the same two columns, so payloads are shuffled once, and a payload
+    # that many pages share is dealt out by their ids
+    place = F.coalesce("page_id", F.lit(-1 << 63))
+    holders = stored.select("sha256", F.coalesce("last_id", F.lit(-1 << 63)).alias("place"))
+    held = keyed.select("sha256", place.alias("place"), "payload").join(holders, ["sha256", "place"], "left_semi")
+    held.dropDuplicates(["sha256", "place"]).select("sha256", "payload").write.parquet(f"{path}/payloads")
 
     narrow = rows.select(
         "page_id", "url", F.sha2("payload", 256).alias("sha256"), F.octet_length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("sha1")
