@@ -116,6 +116,26 @@ def test_min_cut_by_group(spark):
     assert got == {"x": (6, 0.75), "y": (4, 0.0)}
 
 
+def test_least_cut_against_all_cuts():
+    rng = np.random.default_rng(5)
+    for n in (2, 3, 5, 8) * 8:
+        pairs = [(i, i + 1) for i in range(n - 1)] + [p for p in itertools.combinations(range(n), 2) if rng.random() < 0.4]
+        u, v = np.array(pairs).T * 7
+        w = rng.integers(0, 9, len(u)) / 4
+        sides = [np.isin(u, s) != np.isin(v, s) for r in range(1, n) for s in map(lambda c: np.array(c) * 7, itertools.combinations(range(n), r))]
+        assert G.least_cut(u, v, w) == min(w[s].sum() for s in sides)
+
+
+def test_min_cut_of_large_groups(spark):
+    """Two rings of 5,000 nodes, tied by two light edges; and a ring alone, where no edge outweighs a node."""
+    ring = spark.range(5000).select(F.col("id").alias("u"), ((F.col("id") + 1) % 5000).alias("v"))
+    rings = ring.union(ring.select(F.col("u") + 5000, F.col("v") + 5000)).selectExpr("'two' as type", "least(u, v) as u", "greatest(u, v) as v", "2.0D as w")
+    ties = spark.createDataFrame([("two", 0, 5000, 0.5), ("two", 2500, 9000, 0.75)], "type string, u bigint, v bigint, w double")
+    alone = ring.selectExpr("'one' as type", "least(u, v) as u", "greatest(u, v) as v", "2.0D as w")
+    got = {r.type: (r.nodes, r.min_cut) for r in G.min_cut_by_group(rings.union(ties).union(alone), "type").collect()}
+    assert got == {"two": (10_000, 1.25), "one": (5000, 4.0)}
+
+
 def test_louvain_quality_laws(spark):
     e = edges_df(spark)
     wund = G.weighted_undirected(e)

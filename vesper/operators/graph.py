@@ -8,6 +8,7 @@ most one round. Searches run until a round finds nothing new, however deep the g
 
 from __future__ import annotations
 
+import heapq
 from itertools import count
 
 import numpy as np
@@ -436,72 +437,127 @@ def bridges(node_ids: DataFrame, und: DataFrame) -> DataFrame:
 # --- exact minimum cut per group ----------------------------------------------------
 
 
-def stoer_wagner(n_nodes: int, us: np.ndarray, vs: np.ndarray, ws: np.ndarray) -> float:
-    """Exact global minimum cut weight of a connected undirected graph (dense form)."""
-    if n_nodes < 2:
-        return 0.0
-    a = np.zeros((n_nodes, n_nodes))
-    np.add.at(a, (us, vs), ws)
-    np.add.at(a, (vs, us), ws)
-    active = list(range(n_nodes))
-    best = np.inf
-    while len(active) > 1:
-        idx = np.array(active)
-        sub = a[np.ix_(idx, idx)]
-        n = len(idx)
-        used = np.zeros(n, dtype=bool)
-        conn = np.zeros(n)
-        prev = last = -1
-        for _ in range(n):
-            cand = np.where(used, -np.inf, conn)
-            j = int(np.argmax(cand))
-            used[j] = True
-            prev, last = last, j
-            conn += sub[j]
-        cut = float(conn[last] - sub[last, last])
-        best = min(best, cut)
-        s, t = idx[prev], idx[last]
-        a[s, :] += a[t, :]
-        a[:, s] += a[:, t]
-        a[s, s] = 0.0
-        active.remove(t)
+def _grown(n: int, u: np.ndarray, v: np.ndarray, w: np.ndarray, degree: np.ndarray, best: float) -> tuple[list[int], float]:
+    """Merge ends that no cut below ``best`` can part, found by growing a set of nodes.
+
+    The set always takes the node it is tied to most. A node's tie, when an edge is added to it,
+    is a lower bound of any cut between that edge's ends; the last two nodes taken may always be
+    merged. Each set on the way is a cut itself. Returns each node's group and the best cut so far.
+    """
+    ends = np.r_[u, v]
+    order = np.argsort(ends, kind="stable")
+    to, weight = np.r_[v, u][order].tolist(), np.r_[w, w][order].tolist()
+    first = np.searchsorted(ends[order], np.arange(n + 1)).tolist()
+    group, tie, taken = list(range(n)), [0.0] * n, [False] * n
+
+    def find(x: int) -> int:
+        while group[x] != x:
+            group[x] = x = group[group[x]]
+        return x
+
+    heap, before, last, cut, left, least = [(0.0, 0)], 0, 0, 0.0, n, best
+    while heap:
+        _, x = heapq.heappop(heap)
+        if taken[x]:
+            continue
+        taken[x], before, last, left = True, last, x, left - 1
+        cut += degree[x] - 2 * tie[x]
+        if left:
+            least = min(least, cut)
+        for i in range(first[x], first[x + 1]):
+            y = to[i]
+            if not taken[y]:
+                tie[y] += weight[i]
+                heapq.heappush(heap, (-tie[y], y))
+                if tie[y] >= best:
+                    group[find(y)] = find(x)
+    group[find(last)] = find(before)
+    return [find(x) for x in range(n)], max(least, 0.0)
+
+
+def _paired(n: int, u: np.ndarray, v: np.ndarray, w: np.ndarray, degree: np.ndarray) -> list[int]:
+    """Merge separate pairs where one node has half its weight or more on their edge: any cut
+    between them is no better than one that keeps them together, or than that node alone."""
+    group, free = list(range(n)), [True] * n
+    half = 2 * w >= np.minimum(degree[u], degree[v])
+    for a, b in zip(u[half].tolist(), v[half].tolist()):
+        if free[a] and free[b]:
+            free[a] = free[b] = False
+            group[b] = a
+    return group
+
+
+def least_cut(u: np.ndarray, v: np.ndarray, w: np.ndarray, best: float = np.inf) -> float:
+    """Weight of the minimum cut of a connected undirected graph, or ``best`` if that is less.
+
+    Memory and the time of each pass follow the number of edges, not of node pairs.
+    """
+    names, ends = np.unique(np.r_[u, v], return_inverse=True)
+    n, u, v, w = len(names), ends[: len(u)], ends[len(u) :], np.asarray(w, float)
+    grow = True
+    while n > 1 and best > 0:
+        degree = np.bincount(np.r_[u, v], np.r_[w, w], n)
+        best = min(best, float(degree.min()))
+        if grow:
+            group, best = _grown(n, u, v, w, degree, best)
+        else:
+            group = _paired(n, u, v, w, degree)
+        names, node = np.unique(group, return_inverse=True)
+        n, grow = len(names), not grow
+        a, b = np.minimum(node[u], node[v]), np.maximum(node[u], node[v])
+        pairs, at = np.unique((a * n + b)[a != b], return_inverse=True)
+        u, v, w = pairs // n, pairs % n, np.bincount(at, w[a != b], len(pairs))
     return float(best)
 
 
-def min_cut_by_group(wund: DataFrame, key: str, max_nodes: int = 4000) -> DataFrame:
+def min_cut_by_group(wund: DataFrame, key: str) -> DataFrame:
     """Exact weighted minimum cut of each group's undirected graph (key, nodes, min_cut).
 
-    Groups whose graph is disconnected (found with distributed components) or has fewer
-    than 2 nodes cut at 0 without further work. Each remaining connected group is cut
-    exactly in one task; a group above ``max_nodes`` is refused rather than approximated.
+    ``wund`` has (key, u, v, w), one row an edge. Groups whose graph is disconnected or has fewer
+    than 2 nodes cut at 0. For the others the least weighted degree is an upper bound, and the ends
+    of an edge at least that heavy are on the same side of any better cut, so all such ends are merged
+    at once. Merged nodes have new degrees, and rounds go on until no edge is that heavy. What
+    remains of a group, often nothing, is cut by ``least_cut`` in one task.
     """
     ends = wund.select(key, F.col("u").alias("node_id")).unionByName(wund.select(key, F.col("v").alias("node_id"))).distinct()
-    keyed_nodes = ends.select(F.struct(key, "node_id").alias("node_id"))
-    keyed_edges = wund.select(F.struct(key, F.col("u").alias("node_id")).alias("u"), F.struct(key, F.col("v").alias("node_id")).alias("v"))
-    comps = connected_components(keyed_nodes, keyed_edges)
-    stats = comps.select(F.col("node_id")[key].alias(key), "comp").groupBy(key).agg(
-        F.count("*").alias("nodes"), F.countDistinct("comp").alias("_ncomp")
-    )
-    connected = stats.filter((F.col("_ncomp") == 1) & (F.col("nodes") >= 2))
-    too_big = connected.filter(F.col("nodes") > max_nodes).limit(1).collect()
-    if too_big:
-        raise ValueError(f"group {too_big[0][key]!r} has more than {max_nodes} nodes for an exact cut")
+    comps = _keyed_components(wund, key)
+    stats = ends.join(comps, [key, "node_id"]).groupBy(key).agg(F.count("*").alias("nodes"), F.countDistinct("comp").alias("_parts"))
+    stats = checkpoint(stats)
+    edges = checkpoint(wund.join(stats.filter("_parts = 1"), key, "left_semi").select(key, "u", "v", "w"))
+    bounds = None
+    while True:
+        sides = edges.select(key, "u", "w").unionByName(edges.select(key, F.col("v").alias("u"), "w"))
+        least = sides.groupBy(key, "u").agg(F.sum("w").alias("d")).groupBy(key).agg(F.min("d").alias("bound"))
+        if bounds is not None:
+            least = bounds.unionByName(least).groupBy(key).agg(F.min("bound").alias("bound"))
+        bounds = checkpoint(least)
+        heavy = checkpoint(edges.join(bounds, key).filter("w >= bound").select(key, "u", "v"))
+        if heavy.isEmpty():
+            break
+        merged = checkpoint(_keyed_components(heavy, key))
+        a, b = (merged.select(key, F.col("node_id").alias(c), F.col("comp").alias(f"_{c}")) for c in ("u", "v"))
+        moved = edges.join(a, [key, "u"], "left").join(b, [key, "v"], "left").select(key, F.coalesce("_u", "u").alias("u"), F.coalesce("_v", "v").alias("v"), "w")
+        moved = moved.filter("u <> v").groupBy(key, F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")).agg(F.sum("w").alias("w"))
+        edges = checkpoint(moved.select(key, F.col("a").alias("u"), F.col("b").alias("v"), "w"))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids = pd.Index(pd.unique(np.concatenate([pdf["u"].to_numpy(), pdf["v"].to_numpy()])))
-        cut = stoer_wagner(len(ids), ids.get_indexer(pdf["u"]), ids.get_indexer(pdf["v"]), pdf["w"].to_numpy(dtype=float))
-        return pd.DataFrame({key: [pdf[key].iloc[0]], "min_cut": [cut]})
-
-    cuts = (
-        wund.join(connected.select(key), key, "left_semi")
-        .groupBy(key)
-        .applyInPandas(run, f"{key} string, min_cut double")
-    )
-    return stats.join(cuts, key, "left").select(
-        key, F.col("nodes").cast("bigint").alias("nodes"), F.coalesce("min_cut", F.lit(0.0)).alias("min_cut")
+        cut = least_cut(pdf["u"].to_numpy(), pdf["v"].to_numpy(), pdf["w"].to_numpy(), float(pdf["bound"].iloc[0]))
+        return pd.DataFrame({key: [pdf[key].iloc[0]], "cut": [cut]})
+
+    cuts = edges.join(bounds, key).groupBy(key).applyInPandas(run, f"{key} string, cut double")
+    return stats.join(bounds, key, "left").join(cuts, key, "left").select(
+        key, F.col("nodes").cast("bigint").alias("nodes"), F.coalesce("cut", "bound", F.lit(0.0)).alias("min_cut")
     )
 
 
+def _keyed_components(edges: DataFrame, key: str) -> DataFrame:
+    """(key, node_id, comp) of the nodes of ``edges`` (key, u, v), by group."""
+    u, v = (F.struct(key, F.col(c).alias("node_id")) for c in ("u", "v"))
+    und = edges.select(u.alias("u"), v.alias("v"))
+    ids = und.select(F.col("u").alias("node_id")).union(und.select("v")).distinct()
+    return connected_components(ids, und).select(F.col("node_id")[key].alias(key), F.col("node_id.node_id").alias("node_id"), F.col("comp.node_id").alias("comp"))
+
+
 def propagate_mean(nodes: DataFrame, edges: DataFrame, vec: str = "embedding") -> DataFrame:
     """Element-wise mean of in-neighbours' vectors (repeats count, sources without a
     vector skipped); a node with none keeps its own. Only nodes with a vector."""
