@@ -56,6 +56,9 @@ def store(spark, tmp_path_factory):
         "points": [*points.values(), bad], "search_log": [*queries, queries[0]], "collections": [{"collection": c, "dim": DIM, "metric": m} for c, m in METRICS.items()],
         "agents": [{"agent_id": "a0", "cost_per_call": 1.0, "active": True}, {"agent_id": "a1", "cost_per_call": 3.0, "active": True}, {"agent_id": "a2", "cost_per_call": 0.1, "active": True}],
     }
+    # every third point near a query is relevant; grades of 0 and null say nothing
+    graded = [(q["query_id"], i, [1, 0, None][n % 3]) for q in queries if q["query_vector"] and q["query_id"] % 2 for n, (i, _) in enumerate(nearest(q, points, 9))]
+    tables["judgments"] = [{"judgment_id": n, "query_id": q, "point_id": i, "grade": g} for n, (q, i, g) in enumerate([*graded, *graded[:4]])]
     for name, rows in tables.items():
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{base}/{name}.parquet")
     return base, points, queries
@@ -166,6 +169,47 @@ def test_conformal_threshold(spark, store):
     assert got == {c: (len(s), round(sorted(s)[min(math.ceil(0.9 * (len(s) + 1)), len(s) - 1)], 5)) for c, s in scores.items() if s}
 
 
+def judged(points, queries):
+    return {q["query_id"]: {i for i, _ in nearest(q, points, 9)[::3]} for q in with_vector(queries) if q["query_id"] % 2}
+
+
+def test_search_within_a_calibrated_distance(spark, store):
+    base, points, queries = store
+    relevant, scores, want = judged(points, queries), defaultdict(list), {}
+    for q in with_vector(queries):
+        scores[q["collection"]] += [d for i, d in nearest(q, points, 999) if i in relevant.get(q["query_id"], ())]
+    for q in with_vector(queries):
+        s = sorted(scores[q["collection"]])
+        want[q["query_id"]] = [(i, d) for i, d in nearest(q, points, 999) if d <= s[min(math.ceil(0.9 * (len(s) + 1)), len(s) - 1)] + 1e-9]
+    assert len({len(rows) for rows in want.values()}) > 3
+    same(search.conformal_search(spark, base), want)
+
+
+def test_judged_quality(spark, store):
+    base, points, queries = store
+    relevant, want = judged(points, queries), defaultdict(list)
+    for q in with_vector(queries):
+        good = relevant.get(q["query_id"])
+        if good and q["k"]:
+            for source, found in (("logged", q["result_ids"][: q["k"]]), ("exact", [i for i, _ in nearest(q, points, q["k"])])):
+                want[q["collection"], source].append((len(good & set(found)) / len(found), len(good & set(found)) / len(good)))
+    got = {(r.collection, r.source): (r.queries, round(r.precision, 9), round(r.recall, 9)) for r in search.judged_quality(spark, base).collect()}
+    assert got == {k: (len(v), *(round(float(x), 9) for x in np.mean(v, axis=0))) for k, v in want.items()}
+
+
+def test_repeated_words_count_once_in_sparse_bm25(spark, store, tmp_path):
+    base, points, queries = store
+    from pyspark.sql import functions as F
+
+    for name in ("points", "collections"):
+        spark.read.parquet(f"{base}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    log = spark.read.parquet(f"{base}/search_log.parquet")
+    first = F.split("query_text", " ")[0]
+    log.withColumn("query_text", F.concat_ws(" ", first, first, F.upper(first))).write.parquet(f"{tmp_path}/search_log.parquet")
+    once, many = (df.select("query_id", "rank", "point_id", F.round("score", 9).alias("s")) for df in (search.sparse_bm25(spark, str(tmp_path)), search.bm25_search(spark, str(tmp_path))))
+    assert once.count() > 50 and {(r[0], r[1], r[2], round(3 * r.s, 6)) for r in once.collect()} == {(r[0], r[1], r[2], round(r.s, 6)) for r in many.collect()}
+
+
 def test_hard_negatives(spark, store):
     base, points, queries = store
     want = {q["query_id"]: nearest(q, points, 5, keep=lambda p, q=q: p["point_id"] not in q["clicked_ids"]) for q in with_vector(queries) if q["clicked_ids"]}

@@ -9,6 +9,8 @@ most one round. Searches run until a round finds nothing new, however deep the g
 from __future__ import annotations
 
 import heapq
+from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -51,6 +53,72 @@ def two_hop(nodes: DataFrame, edges: DataFrame, a_label: str, e1_type: str, b_la
     return m.select("a", "b", "c", "e1", "e2")
 
 
+def real_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges whose both ends are nodes."""
+    ids = nodes.select("node_id")
+    return edges.join(ids, edges["src"] == ids["node_id"], "left_semi").join(ids, F.col("dst") == ids["node_id"], "left_semi")
+
+
+@dataclass(frozen=True)
+class Step:
+    """One edge of a pattern and the node it leads to. ``direction`` is out, in or any."""
+
+    type: str
+    label: str
+    direction: str = "out"
+    optional: bool = False
+
+
+def match_pattern(nodes: DataFrame, edges: DataFrame, label: str, steps: list[Step]) -> DataFrame:
+    """(n0, e1, n1, e2, n2, ...): every way to follow ``steps`` from a node with ``label``.
+
+    Types are compared in upper case. A match uses no edge twice but may return to a node. An
+    optional step without a match keeps its row, with nulls. Edges to missing nodes do not match.
+    """
+
+    def labelled(name: str, column: str) -> DataFrame:
+        return nodes.filter(F.array_contains("labels", name)).select(F.col("node_id").alias(column))
+
+    rows = labelled(label, "n0")
+    for i, step in enumerate(steps, 1):
+        typed = edges.filter(F.upper("type") == step.type.upper())
+        out, into = (typed.select(F.col(a).alias("_from"), F.col(b).alias(f"n{i}"), F.col("edge_id").alias(f"e{i}")) for a, b in (("src", "dst"), ("dst", "src")))
+        # a self loop is the same step both ways
+        hops = {"out": out, "in": into, "any": out.union(into.filter(F.col("_from") != F.col(f"n{i}")))}[step.direction]
+        on = F.col(f"n{i - 1}") == F.col("_from")
+        for j in range(1, i):
+            on &= F.col(f"e{j}").isNull() | (F.col(f"e{j}") != F.col(f"e{i}"))
+        rows = rows.join(hops.join(labelled(step.label, f"n{i}"), f"n{i}"), on, "left" if step.optional else "inner").drop("_from")
+    return rows
+
+
+def simple_paths(starts: DataFrame, edges: DataFrame, max_edges: int) -> DataFrame:
+    """(start, node_id, hops, path) of every path of 1 to ``max_edges`` edges from each ``start`` that
+    visits no node twice. Parallel edges give one path."""
+    step = edges.filter("src <> dst").select(F.col("src").alias("node_id"), F.col("dst").alias("_next")).distinct()
+    last, found = starts.select("start", F.col("start").alias("node_id"), F.array("start").alias("path")).distinct(), []
+    for _ in range(max_edges):
+        longer = last.join(step, "node_id").filter(~F.array_contains("path", F.col("_next")))
+        last = checkpoint(longer.select("start", F.col("_next").alias("node_id"), F.array_append("path", F.col("_next")).alias("path")))
+        found.append(last)
+    return reduce(DataFrame.union, found).select("start", "node_id", (F.size("path") - 1).alias("hops"), "path")
+
+
+def merge_endpoints(nodes: DataFrame, edges: DataFrame, type_: str, label: str) -> DataFrame:
+    """(node_id, labels, name, created_at, created): ``nodes`` with a new node for each edge end that is
+    none yet, as old as the first edge that names it. Targets of edges of ``type_`` get ``label``."""
+    target = F.upper("type") == type_.upper()
+    ends = edges.select(F.col("src").alias("node_id"), F.col("created_at").alias("_at"), F.lit(False).alias("_target")).union(edges.select("dst", "created_at", target))
+    ends = ends.groupBy("node_id").agg(F.min("_at").alias("_at"), F.max("_target").alias("_target"))
+    old = nodes.select("node_id", "labels", "name", "created_at", F.lit(True).alias("_old"))
+    labels = F.coalesce("labels", F.array().cast("array<string>"))
+    missing = F.coalesce("_target", F.lit(False)) & ~F.array_contains(labels, label)
+    created = F.col("_old").isNull()
+    return old.join(ends, "node_id", "full_outer").select(
+        "node_id", F.when(missing, F.array_append(labels, F.lit(label))).otherwise(labels).alias("labels"), "name", F.when(created, F.col("_at")).otherwise(F.col("created_at")).alias("created_at"), created.alias("created")
+    )
+
+
 def degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Out and in degree of every node; repeated edges count each, self loops in both.
     Edges to or from a missing node do not count."""
@@ -574,6 +642,47 @@ def propagate_mean(nodes: DataFrame, edges: DataFrame, vec: str = "embedding") -
     )
 
 
+def attention_pool(nodes: DataFrame, edges: DataFrame, vec: str = "embedding") -> DataFrame:
+    """(node_id, neighbours, embedding): mean of the in-neighbours' vectors v, weighted by exp(q.v / sqrt(d))
+    for the node's own vector q of length d. Repeated edges count each; neighbours without a vector
+    of that length are skipped; a node with none keeps its own."""
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    own = nodes.filter(F.col(vec).isNotNull()).select("node_id", F.transform(vec, lambda x: x.cast("double")).alias("_q"))
+    pairs = edges.select("src", F.col("dst").alias("node_id")).join(own, "node_id").join(own.select(F.col("node_id").alias("src"), F.col("_q").alias("_v")), "src")
+    dot = F.aggregate(F.zip_with("_q", "_v", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
+    weighed = pairs.filter(F.size("_q") == F.size("_v")).select("node_id", array_to_vector("_v").alias("_v"), F.exp(dot / F.sqrt(F.size("_q"))).alias("_w"))
+    pooled = weighed.groupBy("node_id").agg(F.count("*").alias("neighbours"), Summarizer.mean(F.col("_v"), F.col("_w")).alias("_m"))
+    pooled = pooled.select("node_id", "neighbours", vector_to_array("_m").alias("_m"))
+    return own.join(pooled, "node_id", "left").select("node_id", F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours"), F.coalesce("_m", "_q").alias("embedding"))
+
+
+def sampled_layer(nodes: DataFrame, edges: DataFrame, w: list[list[float]], sample: int = 10, vec: str = "embedding") -> DataFrame:
+    """(node_id, sampled, embedding): normalised relu((mean of sampled in-neighbours + own vector) W).
+
+    The ``sample`` incoming edges with the smallest hashed ids are taken, so reruns agree and a hub's
+    edges are cut down before they are shuffled. Vectors whose length is not that of W count as none.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    own = nodes.filter(F.size(vec) == len(w)).select("node_id", F.transform(vec, lambda x: x.cast("double")).alias("_x"))
+    ids = own.select("node_id")
+    usable = edges.select("edge_id", "src", "dst").join(ids, F.col("src") == ids["node_id"], "left_semi")
+    order = Window.partitionBy("dst").orderBy(F.xxhash64("edge_id"), "edge_id")
+    drawn = usable.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= sample)
+    mean = drawn.join(own.withColumnRenamed("node_id", "src"), "src").groupBy(F.col("dst").alias("node_id")).agg(
+        F.sort_array(F.collect_list("edge_id")).alias("sampled"), Summarizer.mean(array_to_vector("_x")).alias("_m")
+    ).select("node_id", "sampled", vector_to_array("_m").alias("_m"))
+    both = F.when(F.col("_m").isNull(), F.col("_x")).otherwise(F.zip_with("_m", "_x", lambda a, b: a + b))
+    h = own.join(mean, "node_id", "left").select("node_id", F.coalesce("sampled", F.array().cast("array<bigint>")).alias("sampled"), both.alias("_s"))
+    out = [F.greatest(F.lit(0.0), F.aggregate(F.zip_with("_s", F.array(*(F.lit(row[j]) for row in w)), lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)) for j in range(len(w[0]))]
+    h = h.select("node_id", "sampled", F.array(*out).alias("_h"))
+    norm = F.sqrt(F.aggregate("_h", F.lit(0.0), lambda s, x: s + x * x))
+    return h.withColumn("_n", norm).select("node_id", "sampled", F.transform("_h", lambda x: F.when(F.col("_n") > 0, x / F.col("_n")).otherwise(0.0)).alias("embedding"))
+
+
 def gcn(nodes: DataFrame, edges: DataFrame, w: list[list[float]], b: list[float], vec: str = "embedding") -> DataFrame:
     """One graph-convolution layer: messages summed per destination (a hash aggregate
     with map-side partials), scaled by 1/sqrt(in-degree), multiplied by the broadcast

@@ -369,6 +369,49 @@ def softmax_denominators(
     return cells.groupBy(F.col("_qid").alias(qid)).agg(F.sum("_s").alias("denominator"))
 
 
+def range_join(
+    queries: DataFrame,
+    corpus: DataFrame,
+    *,
+    radius: str,
+    metric_col: str,
+    groups: list[str],
+    qid: str = "query_id",
+    qvec: str = "query_vector",
+    cid: str = "point_id",
+    cvec: str = "vector",
+) -> DataFrame:
+    """(qid, cid, distance) of all corpus rows of a query's group within its ``radius``, a column.
+
+    A distance above the radius by a rounding error only (1e-12 of it) counts as within.
+    """
+    q, c = _sides(queries, corpus, groups, qid, qvec, cid, cvec, F.lit(1), metric_col, [F.col(radius).cast("double").alias("_radius")])
+    q_rep, c_rep, keys = block_grid(q, c, groups, QUERY_BLOCK_ROWS, CORPUS_BLOCK_ROWS)
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        nq, nc = left.num_rows, right.num_rows
+        found = []
+        if nq and nc:
+            metric = left.column("_metric")[0].as_py()
+            qm, cm, cids = _matrix(left.column("_qvec"), nq), _matrix(right.column("_cvec"), nc), right.column("_cid").to_numpy()
+            qids, limit = left.column("_qid").to_numpy(), left.column("_radius").to_numpy()
+            limit = limit + 1e-12 * (1 + np.abs(limit))
+            c_sq = np.einsum("ij,ij->i", cm, cm)
+            chunk = _chunk_rows(metric, nc, cm.shape[1])
+            for s in range(0, nq, chunk):
+                near = _approx_block(metric, qm[s : s + chunk], cm, c_sq, np.sqrt(c_sq)) <= (limit[s : s + chunk] + 1e-6)[:, None]
+                for i in np.flatnonzero(near.any(axis=1)):
+                    at = np.flatnonzero(near[i])
+                    d = exact_distances(metric, qm[s + i], cm[at])
+                    keep = d <= limit[s + i]
+                    found.append((np.full(keep.sum(), qids[s + i]), cids[at[keep]], d[keep]))
+        a, b, d = (np.concatenate(x) for x in zip(*found)) if found else ([], [], [])
+        return pa.table({"_qid": pa.array(a, pa.int64()), "_cid": pa.array(b, pa.int64()), "distance": pa.array(d, pa.float64())})
+
+    cells = q_rep.groupBy(*keys).cogroup(c_rep.groupBy(*keys)).applyInArrow(run, "_qid bigint, _cid bigint, distance double")
+    return cells.select(F.col("_qid").alias(qid), F.col("_cid").alias(cid), "distance")
+
+
 def similarity_self_join(
     corpus: DataFrame,
     *,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesper.operators import graph as G
 from vesper.operators import hypergraph as H
 from vesper.operators import rdf as R
-from vesper.session import new_table_path
+from vesper.session import materialize, new_table_path
 from vesper.sources.tables import read_table
 
 HUBS = tuple(range(1, 9))
@@ -62,6 +64,52 @@ def _seeds(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     )
 
 
+def simple_paths(spark: SparkSession, base: str, max_edges: int = 4) -> DataFrame:
+    """All paths of up to ``max_edges`` edges from the seed nodes that visit no node twice."""
+    r = G.simple_paths(_seeds(spark, base), G.real_edges(_nodes(spark, base), _edges(spark, base)), max_edges)
+    return r.select(F.col("start").alias("seed"), "node_id", "hops", "path")
+
+
+#: Patterns by name: the first node's label, and the steps from there.
+PATTERNS = {
+    "cited_topic": ("Paper", [G.Step("CITES", "Paper"), G.Step("ABOUT", "Topic", optional=True)]),
+    "buyer_place": ("Product", [G.Step("BOUGHT", "Person", "in"), G.Step("LOCATED_IN", "Place", optional=True)]),
+    "friends": ("Person", [G.Step("KNOWS", "Person", "any", optional=True)]),
+}
+
+
+def match_patterns(spark: SparkSession, base: str) -> DataFrame:
+    """Matches of all ``PATTERNS`` as (pattern, a, b, c, e1, e2); what a pattern lacks is null."""
+    found = []
+    for name, (label, steps) in PATTERNS.items():
+        m = G.match_pattern(_nodes(spark, base), _edges(spark, base), label, steps)
+        columns = {"a": "n0", "b": "n1", "c": "n2", "e1": "e1", "e2": "e2"}
+        found.append(m.select(F.lit(name).alias("pattern"), *((F.col(c) if c in m.columns else F.lit(None)).cast("bigint").alias(k) for k, c in columns.items())))
+    return reduce(DataFrame.union, found)
+
+
+def merge_edge_endpoints(spark: SparkSession, base: str) -> DataFrame:
+    """Nodes with one for every edge end, and employers labelled Company, as a written table."""
+    return materialize(G.merge_endpoints(_nodes(spark, base), _edges(spark, base), "WORKS_AT", "Company"), "graph-nodes-merged")
+
+
+def export_graph(spark: SparkSession, base: str) -> DataFrame:
+    """Write nodes and edges as JSON Lines records and return them as read back.
+
+    Edges to missing nodes would dangle elsewhere; they go to a table of rejects.
+    """
+    nodes, (edges, bad) = _nodes(spark, base), G.dangling_edges(_nodes(spark, base), _edges(spark, base))
+    bad.write.parquet(new_table_path(spark, "graph_export_rejects"))
+    schema = "kind string, id bigint, source bigint, target bigint, labels array<string>, name string, weight double, props string, created_at timestamp"
+    none = F.lit(None)
+    records = nodes.select(F.lit("node").alias("kind"), F.col("node_id").alias("id"), none.cast("bigint").alias("source"), none.cast("bigint").alias("target"), "labels", "name", none.cast("double").alias("weight"), "props", "created_at").union(
+        edges.select(F.lit("edge"), "edge_id", "src", "dst", F.array("type"), none.cast("string"), "weight", "props", "created_at")
+    )
+    path, time = new_table_path(spark, "graph_export"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    records.write.option("timestampFormat", time).json(path)
+    return spark.read.schema(schema).option("timestampFormat", time).option("mode", "FAILFAST").json(path)
+
+
 def shortest_paths_hops(spark: SparkSession, base: str, max_hops: int = 6) -> DataFrame:
     """Fewest-hop distances from 20 seed nodes, at most 6 hops."""
     r = G.bfs_hops(_seeds(spark, base), _edges(spark, base), max_hops=max_hops)
@@ -144,6 +192,17 @@ def propagate_mean(spark: SparkSession, base: str) -> DataFrame:
     return G.propagate_mean(_nodes(spark, base), _edges(spark, base))
 
 
+def attention_pool(spark: SparkSession, base: str) -> DataFrame:
+    """Incoming neighbours' embeddings, averaged by how similar they are to the node's own."""
+    return G.attention_pool(_nodes(spark, base), _edges(spark, base))
+
+
+def graphsage_layer(spark: SparkSession, base: str, dim: int = 16) -> DataFrame:
+    """One layer over up to ten sampled neighbours, with W[i][j] = (((16i + j) mod 100) / 100 - 0.5) / 4."""
+    w = [[((16 * i + j) % 100 / 100 - 0.5) / 4 for j in range(dim)] for i in range(dim)]
+    return G.sampled_layer(_nodes(spark, base), _edges(spark, base), w)
+
+
 # --- hypergraph ---------------------------------------------------------------------
 
 

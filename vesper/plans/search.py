@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from vesper.functions import vectors as V
 from vesper.functions.payload import compile_filter, parsed_metadata
-from vesper.operators.knn import knn_join, similarity_self_join, softmax_denominators
+from vesper.operators.knn import knn_join, range_join, similarity_self_join, softmax_denominators
 from vesper.operators.text import bm25_doc_weights, bm25_top, build_bm25_index, tokens
 from vesper.plans import inputs
 from vesper.session import broadcast_if_small, new_table_path
+from vesper.sources.tables import read_table
 
 DOCS = "docs_main"
 
@@ -130,6 +131,14 @@ def bm25_search(spark: SparkSession, base: str) -> DataFrame:
     return top.select("query_id", "rank", F.col("doc_id").alias("point_id"), "score")
 
 
+def sparse_bm25(spark: SparkSession, base: str) -> DataFrame:
+    """As ``bm25_search``, with a query as the set of its words: repeating one changes nothing."""
+    postings, lengths, stats = bm25_index(spark, base, write=True)
+    q = inputs.logged_queries(spark, base).filter(F.col("query_text").isNotNull())
+    top = bm25_top(q, bm25_doc_weights(postings, lengths, stats), 10, count_repeats=False)
+    return top.select("query_id", "rank", F.col("doc_id").alias("point_id"), "score")
+
+
 def _branches(spark: SparkSession, base: str, depth: int = 10):
     """(queries, vector branch, keyword branch) for hybrid retrieval.
 
@@ -301,6 +310,54 @@ def conformal_threshold(spark: SparkSession, base: str, alpha: float = 0.1) -> D
     return ranked.filter(F.col("_i") == idx).select("collection", F.col("n").cast("bigint").alias("n"), F.col("score").alias("threshold"))
 
 
+def relevant_points(spark: SparkSession, base: str) -> DataFrame:
+    """(query_id, point_id) of the pairs that any rater graded 1 or more."""
+    return read_table(spark, base, "judgments").filter("grade >= 1").select("query_id", "point_id").distinct()
+
+
+def conformal_search(spark: SparkSession, base: str, alpha: float = 0.1) -> DataFrame:
+    """All points within a distance that holds 1 - alpha of the judged relevant points.
+
+    The distance is set per collection from its judged pairs, so a query gets as many points as
+    are plausible: few where the store has a close answer, none where it has nothing near.
+    """
+    q, pts = inputs.vector_queries(spark, base), inputs.valid_points(spark, base)
+    pairs = relevant_points(spark, base).join(q.select("query_id", "collection", "metric", "query_vector"), "query_id").join(
+        pts.select("point_id", "collection", "vector"), ["point_id", "collection"]
+    )
+    scores = pairs.select("collection", V.distance_by_metric_column("metric", "query_vector", "vector").alias("score"))
+    n = scores.groupBy("collection").agg(F.count("*").alias("n"))
+    place = F.least(F.ceil(F.lit(1.0 - alpha) * (F.col("n") + 1)), F.col("n") - 1) + 1
+    ranked = scores.withColumn("_i", F.row_number().over(Window.partitionBy("collection").orderBy("score")))
+    limits = ranked.join(n, "collection").filter(F.col("_i") == place).select("collection", F.col("score").alias("threshold"))
+    limited = q.join(limits, "collection")
+    found = range_join(limited, pts, radius="threshold", metric_col="metric", groups=["collection"])
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "point_id")).cast("int")
+    return found.withColumn("rank", rank).join(limited.select("query_id", "threshold"), "query_id").select("query_id", "rank", "point_id", "distance", "threshold")
+
+
+def judged_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Precision and recall of logged and of exact results against raters' judgments.
+
+    Where exact search does well and the log does not, the index is at fault; where both do badly,
+    the embeddings are.
+    """
+    relevant = relevant_points(spark, base)
+    q = inputs.vector_queries(spark, base).filter("k >= 1").join(relevant, "query_id", "left_semi")
+    logged = q.select("query_id", F.explode(F.array_distinct(F.slice("result_ids", 1, F.col("k")))).alias("point_id"))
+    exact = knn_join(q, inputs.valid_points(spark, base), k="k", metric_col="metric", groups=["collection"]).select("query_id", "point_id")
+    results = logged.withColumn("source", F.lit("logged")).union(exact.withColumn("source", F.lit("exact")))
+    hits = results.join(relevant.withColumn("_hit", F.lit(1)), ["query_id", "point_id"], "left").groupBy("query_id", "source").agg(
+        F.count("*").alias("_results"), F.count("_hit").alias("_hits")
+    )
+    asked = q.select("query_id", "collection", F.explode(F.array(F.lit("logged"), F.lit("exact"))).alias("source"))
+    each = asked.join(relevant.groupBy("query_id").agg(F.count("*").alias("_relevant")), "query_id").join(hits, ["query_id", "source"], "left")
+    found = F.coalesce("_hits", F.lit(0))
+    return each.groupBy("collection", "source").agg(
+        F.count("*").alias("queries"), F.avg(found / F.coalesce("_results", F.lit(1))).alias("precision"), F.avg(found / F.col("_relevant")).alias("recall")
+    )
+
+
 def soft_search(spark: SparkSession, base: str, k: int = 10, temperature: float = 0.1) -> DataFrame:
     """Top-k softmax weights exp(cos/T) / sum over all docs_main points of exp(cos/T)."""
     q = _docs_queries(spark, base)

@@ -31,6 +31,7 @@ SCHEMAS: dict[str, str] = {
         "result_ids array<bigint>, result_distances array<float>, clicked_ids array<bigint>, "
         "quality double, success boolean"
     ),
+    "judgments": "judgment_id bigint, query_id bigint, point_id bigint, grade int, rater string, judged_at timestamp",
     "graph_nodes": (
         "node_id bigint, labels array<string>, name string, age bigint, props string, "
         "embedding array<float>, created_at timestamp"
