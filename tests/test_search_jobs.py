@@ -314,6 +314,13 @@ def test_hashed_and_compressed_search(spark, store):
     same(ann.pq_search(spark, base), {q["query_id"]: nearest(q, points, 10) for q in with_vector(queries, "img_small")})
 
 
+def test_index_is_built_once_for_a_version(spark, store):
+    base, points, queries = store
+    first, again = (ann.build_ivf(spark, base)[0].inputFiles() for _ in range(2))
+    assert first and sorted(first) == sorted(again)
+    same(ann.ann_search_log(spark, base, probe_share=1.0), {q["query_id"]: nearest(q, points, q["k"]) for q in with_vector(queries)})
+
+
 def test_codes(spark, store):
     base, points, _ = store
     for r in ann.scalar_quantize(spark, base).collect():
