@@ -198,7 +198,17 @@ def _pass_matrix(fids: np.ndarray, passes: pa.ChunkedArray, nc: int):
     return allowed
 
 
-def _cell_kernel(metric_fixed: str | None, filtered: bool):
+def _both(a, b):
+    """Rows that both masks allow; a mask of None allows all."""
+
+    def allowed(i: int):
+        x, y = a(i), b(i)
+        return y if x is None else x & y
+
+    return allowed
+
+
+def _cell_kernel(metric_fixed: str | None, filtered: bool, bounded: bool = False):
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         nq, nc = left.num_rows, right.num_rows
         if nq == 0 or nc == 0:
@@ -214,6 +224,13 @@ def _cell_kernel(metric_fixed: str | None, filtered: bool):
         if filtered:
             fids = left.column("_fid").to_numpy()
             allowed = _pass_matrix(fids, right.column("_passes"), nc)
+        if bounded:
+            lo, hi, at = left.column("_lo").to_numpy(), left.column("_hi").to_numpy(), right.column("_at").to_numpy()
+
+            def inside(i: int):
+                return (at >= lo[i]) & (at <= hi[i])
+
+            allowed = _both(allowed, inside) if filtered else inside
         a, b, d = topk_cell(metric, qids, ks, q, cids, c, allowed)
         kmap = dict(zip(qids.tolist(), ks.tolist()))
         kk = np.array([kmap[x] for x in a.tolist()], dtype=np.int32)
@@ -286,6 +303,8 @@ def knn_join(
     cvec: str = "vector",
     query_filter: str | None = None,
     corpus_passes: str | None = None,
+    query_range: tuple[Column, Column] | None = None,
+    corpus_at: Column | None = None,
     corpus_block_rows: int = CORPUS_BLOCK_ROWS,
     query_block_rows: int = QUERY_BLOCK_ROWS,
 ) -> DataFrame:
@@ -297,6 +316,8 @@ def knn_join(
     With ``query_filter`` (a bigint filter id per query, ``NO_FILTER`` for none) and
     ``corpus_passes`` (array<bigint> of the filter ids each corpus row passes), each
     query ranks only the rows that pass its filter, so k rows return whenever k pass.
+    With ``query_range`` (lowest and highest value, bigint) and ``corpus_at``, each query ranks
+    only the rows whose value lies in its range, both ends included.
     Returns (qid, rank, cid, distance); ties by smaller cid, rank from 1.
     Vectors must already be valid (same length within a group, finite).
     """
@@ -307,6 +328,9 @@ def knn_join(
     filtered = query_filter is not None
     q_extra = [F.coalesce(F.col(query_filter), F.lit(NO_FILTER).cast("bigint")).alias("_fid")] if filtered else []
     c_extra = [F.col(corpus_passes).alias("_passes")] if filtered else []
+    if query_range is not None:
+        q_extra += [c.cast("bigint").alias(name) for c, name in zip(query_range, ("_lo", "_hi"), strict=True)]
+        c_extra.append(corpus_at.cast("bigint").alias("_at"))
     q, c = _sides(queries, corpus, groups, qid, qvec, cid, cvec, kcol, metric_col, q_extra, c_extra)
     q = q.filter(F.col("_k") > 0)
     if not groups:
@@ -314,7 +338,7 @@ def knn_join(
         c = c.withColumn("_g", F.lit(0))
         groups = ["_g"]
     q_rep, c_rep, keys = block_grid(q, c, groups, query_block_rows, corpus_block_rows)
-    kernel = _cell_kernel(metric.lower() if metric else None, filtered)
+    kernel = _cell_kernel(metric.lower() if metric else None, filtered, query_range is not None)
     cells = q_rep.groupBy(*keys).cogroup(c_rep.groupBy(*keys)).applyInArrow(kernel, _OUT_SCHEMA)
     w = Window.partitionBy("_qid").orderBy("distance", "_cid")
     ranked = cells.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("_k"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vesper.operators import quantize as Q
+from vesper.operators.knn import knn_join
 from vesper.plans import inputs
+from vesper.session import materialize
 from vesper.sources.tables import read_table
 
 
@@ -79,19 +81,23 @@ def next_event_type(spark: SparkSession, base: str, top: int = 3) -> DataFrame:
     )
 
 
-def query_patterns(
-    spark: SparkSession, base: str, per_collection: int = 8, min_queries: int = 3, min_confidence: float = 0.2
-) -> DataFrame:
-    """Query patterns: k-means of valid logged query vectors per collection, with the
+def query_patterns(spark: SparkSession, base: str) -> DataFrame:
+    """Query patterns with the search parameters that their queries used (see ``learn_patterns``)."""
+    return learn_patterns(inputs.vector_queries(spark, base))[1]
+
+
+def learn_patterns(
+    q: DataFrame, per_collection: int = 8, min_queries: int = 3, min_confidence: float = 0.2
+) -> tuple[DataFrame, DataFrame]:
+    """(centres, patterns): k-means of the query vectors of each collection, and for each pattern the
     upper-median k and ef_search (values that were logged), mean latency and a confidence.
 
     Confidence is how tight the pattern is beside the others of its collection, 1 / (1 + its
     spread / their mean spread), times n / (n + 5), which discounts patterns of few queries.
     Patterns with fewer than ``min_queries`` queries or a low confidence are pruned."""
-    q = inputs.vector_queries(spark, base)
     n = F.count("*").over(Window.partitionBy("collection"))
     sized = q.withColumn("_k", F.least(F.lit(per_collection), n))
-    _, assign, _ = Q.lloyd(sized, k=F.col("_k"), max_iter=20, groups=["collection"], id_col="query_id", vec="query_vector")
+    centres, assign, _ = Q.lloyd(sized, k=F.col("_k"), max_iter=20, groups=["collection"], id_col="query_id", vec="query_vector")
     j = assign.join(q.select("query_id", "k", "ef_search", "latency_ms"), "query_id")
     agg = j.groupBy("collection", F.col("cluster").alias("pattern")).agg(
         F.count("*").alias("queries"),
@@ -112,4 +118,24 @@ def query_patterns(
         "mean_latency_ms",
         conf.alias("confidence"),
     )
-    return out.filter((F.col("queries") >= min_queries) & (F.col("confidence") >= min_confidence))
+    return centres, out.filter((F.col("queries") >= min_queries) & (F.col("confidence") >= min_confidence))
+
+
+def recommend_search_params(spark: SparkSession, base: str, near: int = 3) -> DataFrame:
+    """Search effort for each logged query from the patterns most like it.
+
+    Of the ``near`` patterns of its collection that are nearest to the query, the one with the most
+    ``support`` (confidence, discounted by distance) decides: its usual ef_search, raised to the query's
+    own k, as a search must keep that many candidates. Queries of a collection without patterns get nulls.
+    """
+    q = inputs.vector_queries(spark, base)
+    centres, patterns = learn_patterns(q)
+    learned = materialize(patterns.filter(F.col("ef_search").isNotNull()).join(centres.withColumnRenamed("cluster", "pattern"), ["collection", "pattern"]), "query-patterns")
+    close = knn_join(q, learned, k=near, metric="euclidean", groups=["collection"], cid="pattern", cvec="centroid")
+    usual = learned.select("collection", "pattern", F.col("ef_search").alias("_ef"), "mean_latency_ms", "confidence")
+    rated = close.join(q.select("query_id", "collection"), "query_id").join(usual, ["collection", "pattern"]).withColumn("support", F.col("confidence") / (1 + F.col("distance")))
+    best = rated.groupBy("query_id").agg(F.max(F.struct("support", -F.col("pattern"), "pattern", "_ef", "mean_latency_ms")).alias("b"))
+    return q.join(best, "query_id", "left").select(
+        "query_id", "collection", F.col("b.pattern").alias("pattern"), F.greatest("b._ef", F.when(F.col("b._ef").isNotNull(), F.col("k"))).alias("ef_search"),
+        F.col("b.mean_latency_ms").alias("expected_latency_ms"), F.col("b.support").alias("support"),
+    )
