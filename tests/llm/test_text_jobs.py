@@ -248,3 +248,23 @@ def test_license_statements(spark, docs):
     got = {r.doc_id: (r.n_found, r.n_unknown, r.families) for r in licenses.license_summary(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: (2, 0, "Apache-2.0,MIT"), 2: (0, 1, ""), 3: (1, 0, "GPL"), 4: (0, 0, ""), 5: (0, 0, "")}
     assert licenses.license_summary(docs).count() == docs.count()
+
+
+def test_wrapped_license_notices(spark):
+    """Notices as source files hold them, in comments and over several lines."""
+    gpl = """/* tool.c, made up for the test
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */
+int main() { return 0; }"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:
+
+1. Keep this list."""
+    rows = [(1, gpl), (2, bsd), (3, "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: Apache-2.0"), (4, "The driver's\nlicense was\nrenewed last week")]
+    got = {r.doc_id: (r.n_found, r.n_unknown, r.families) for r in licenses.license_summary(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (1, 0, "GPL"), 2: (1, 0, "BSD"), 3: (2, 0, "Apache-2.0,MIT"), 4: (0, 1, "")}

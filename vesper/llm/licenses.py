@@ -1,10 +1,12 @@
 """Licence statements in documents: a trained paragraph classifier, confirmed by templates.
 
-A paragraph is a line. A logistic regression over its words and word pairs gives the odds of each
-licence family and of "unknown"; a cut on the probability, set on held-out sentences, sends unsure
-paragraphs to unknown. A family counts only if a template of it shares enough words with the
-paragraph. Every template holds one of the ``CUES``, and so must the paragraph, which lets the scan
-skip all other lines without changing any result.
+A paragraph ends at a blank line, or at a line that ends a sentence; wrapped lines are joined. A
+logistic regression over its words and word pairs gives the odds of each licence family and of
+"unknown"; a cut on the probability, set on held-out sentences, sends unsure paragraphs to unknown.
+A family counts only if a template of it shares enough words with the paragraph. The lines of a
+paragraph are judged alone as well, as a list can name one licence a line.
+
+Texts that share too few words with every template to be confirmed are not scored.
 
 The model is fitted from the sentences below, a fixed set. Its weights are a table of a few
 hundred n-grams, and scoring is a join with it.
@@ -12,8 +14,10 @@ hundred n-grams, and scoring is a join with it.
 
 from __future__ import annotations
 
+import math
 import re
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,7 +77,10 @@ UNKNOWN = (
     "Licensed premises must close at midnight.",
     "This file is a copy of the source, with version and date.",
 )
+#: Words that make a paragraph without a known licence count as unknown.
 CUES = r"(?i)licen[cs]e|permission|redistribution|spdx"
+#: Where a paragraph ends: before a line without letters and digits, and after the end of a sentence.
+PARAGRAPH_END = r"""\n(?=[^\p{L}\p{N}\n]*+(?:\n|\z))|(?<=[.!?]["')\]]{0,2}[ \t\r]{0,2})\n"""
 #: Share of a template's words that must occur in the paragraph.
 OVERLAP = 0.6
 #: Share of held-out unknown sentences that may pass as a licence.
@@ -129,46 +136,80 @@ def _tokens(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(text), "[^a-z0-9]+"), "")
 
 
+def needed_words() -> str:
+    """Pattern of words of which every text that a template confirms holds at least one.
+
+    Such a text lacks less than half of a template's words, so it cannot lack all of a larger set
+    of them; the longest words are taken, as they are the rarest.
+    """
+    needed = set()
+    for t in (t for ts in TEMPLATES.values() for t in ts):
+        w = sorted(set(WORD.findall(t.lower())), key=lambda x: (len(x), x), reverse=True)
+        needed.update(w[: len(w) - math.ceil(OVERLAP * len(w)) + 1])
+    return rf"(?i)(?<![a-z0-9])(?:{'|'.join(sorted(needed))})(?![a-z0-9])"
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
-    """(doc_id, row, paragraph, family, probability) of every paragraph of ``docs`` with a cue.
+    """(doc_id, row, paragraph, families) of every paragraph of ``docs`` with a licence or a cue.
 
-    ``paragraph`` counts the lines of the whole text from 0. ``family`` is null where the
-    paragraph is unknown or no template confirms the prediction. ``row`` is a hash of the text.
+    ``paragraph`` counts the paragraphs of the whole text from 0. ``families`` has the family of each
+    line that states one alone, and that of the joined lines if no single line states it; it is
+    empty where the paragraph is unknown. ``row`` is a hash of the text.
     """
     spark: SparkSession = docs.sparkSession
     weights, intercept, least = classifier()
     names = list(TEMPLATES)
     columns = [f"w{i}" for i in range(len(intercept))]
-    # both tables are made from the fixed sentences above, so their size is bounded
+    # made from the fixed sentences above, so its size is bounded
     table = spark.createDataFrame([(g, *map(float, w)) for g, w in weights.items()], ["gram", *columns])
-    templates = spark.createDataFrame([(n, sorted(set(WORD.findall(t.lower())))) for n, ts in TEMPLATES.items() for t in ts], "name string, words array<string>")
-    templates = templates.groupBy("name").agg(F.collect_list("words").alias("templates"))
 
-    lines = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("row"), F.col("text").cast("string")).filter(F.col("text").rlike(CUES))
-    each = lines.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).filter(F.col("line").rlike(CUES)).distinct()
-    each = each.withColumn("words", _tokens(F.col("line"))).drop("line")
+    def confirmed(name: str, words: Column) -> Column:
+        """Whether a template of the family shares enough words with the text."""
+        sets = [sorted(set(WORD.findall(t.lower()))) for t in TEMPLATES[name]]
+        return reduce(or_, (F.size(F.array_intersect(F.array(*map(F.lit, t)), words)) >= OVERLAP * len(t) for t in sets))
+
+    needed = needed_words()
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("row"), F.col("text").cast("string"))
+    texts = texts.filter(F.col("text").rlike(CUES) | F.col("text").rlike(needed))
+    each = texts.select("doc_id", "row", F.posexplode(F.split("text", PARAGRAPH_END)).alias("paragraph", "text"))
+    each = each.withColumn("cue", F.col("text").rlike(CUES)).filter(F.col("cue") | F.col("text").rlike(needed))
+    # the joined lines are number -1
+    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(needed))
+    parts = each.select("doc_id", "row", "paragraph", "cue", F.posexplode(F.when(F.instr("text", "\n") > 0, F.concat(F.array("text"), lines)).otherwise(F.array("text"))).alias("line", "text"))
+
+    def split(words: Column) -> Column:
+        return F.struct(words.alias("words"), F.array_compact(F.array(*(F.when(confirmed(n, words), F.lit(n)) for n in names))).alias("may"))
+
+    # as a generator, so that the words are split once and not for every template
+    parts = parts.select("doc_id", "row", "paragraph", "cue", (F.col("line") - 1).alias("line"), F.inline(F.transform(F.array(_tokens(F.col("text"))), split)))
+    parts = parts.filter((F.size("may") > 0) | (F.col("cue") & (F.col("line") < 0))).distinct()
     pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
-    grams = each.select("doc_id", "row", "paragraph", "words", F.explode_outer(F.array_distinct(F.concat("words", pairs))).alias("gram"))
-    scored = grams.join(F.broadcast(table), "gram", "left").groupBy("doc_id", "row", "paragraph", "words").agg(
+    grams = parts.select("doc_id", "row", "paragraph", "line", "cue", "may", F.explode_outer(F.when(F.size("may") > 0, F.array_distinct(F.concat("words", pairs)))).alias("gram"))
+    scored = grams.join(F.broadcast(table), "gram", "left").groupBy("doc_id", "row", "paragraph", "line", "cue", "may").agg(
         *((F.coalesce(F.sum(c), F.lit(0.0)) + float(intercept[i])).alias(c) for i, c in enumerate(columns))
     )
-    total = sum((F.exp(c) for c in columns[1:]), F.exp(columns[0]))
-    top = F.array_max(F.array(*(F.struct((F.exp(c) / total).alias("p"), F.lit(n).alias("name")) for c, n in zip(columns[1:], names, strict=True))))
-    best = scored.select("doc_id", "row", "paragraph", "words", top.alias("top")).join(F.broadcast(templates), F.col("top.name") == F.col("name"))
-    confirmed = F.exists("templates", lambda t: F.size(F.array_intersect(t, "words")) >= OVERLAP * F.size(t))
-    return best.select(
-        "doc_id", "row", F.col("paragraph").cast("long"), F.when((F.col("top.p") >= least) & confirmed, F.col("name")).alias("family"), F.col("top.p").alias("probability")
+    # shares of the highest odds, as those of a long text can exceed a double
+    highest = F.greatest(*columns)
+    total = sum((F.exp(F.col(c) - highest) for c in columns[1:]), F.exp(F.col(columns[0]) - highest))
+    top = F.array_max(F.array(*(F.struct((F.exp(F.col(c) - highest) / total).alias("p"), F.lit(n).alias("name")) for c, n in zip(columns[1:], names, strict=True))))
+    judged = scored.withColumn("top", top).withColumn("family", F.when((F.col("top.p") >= least) & F.array_contains("may", F.col("top.name")), F.col("top.name")))
+    found = judged.groupBy("doc_id", "row", "paragraph", "cue").agg(
+        F.collect_list(F.when(F.col("line") >= 0, F.col("family"))).alias("alone"), F.collect_list(F.when(F.col("line") < 0, F.col("family"))).alias("joined")
     )
+    families = F.concat("alone", F.array_except("joined", "alone"))
+    return found.select("doc_id", "row", F.col("paragraph").cast("long"), families.alias("families"), "cue").filter(F.col("cue") | (F.size("families") > 0)).drop("cue")
 
 
 def license_summary(docs: DataFrame) -> DataFrame:
     """(doc_id, n_found, n_unknown, families) for every row of ``docs`` (doc_id, text).
 
-    ``n_found`` counts the paragraphs with a confirmed family, ``n_unknown`` those with a cue only;
+    ``n_found`` counts the confirmed statements, ``n_unknown`` the paragraphs with a cue only;
     ``families`` is sorted and comma-joined. Null and empty texts have none.
     """
     found = find_licenses(docs).groupBy(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).agg(
-        F.count("family").alias("n_found"), F.sum(F.col("family").isNull().cast("long")).alias("n_unknown"), F.array_join(F.sort_array(F.collect_set("family")), ",").alias("families")
+        F.sum(F.size("families")).alias("n_found"),
+        F.sum((F.size("families") == 0).cast("long")).alias("n_unknown"),
+        F.array_join(F.sort_array(F.array_distinct(F.flatten(F.collect_list("families")))), ",").alias("families"),
     )
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("row"))
     joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("row") == F.col("_row")), "left")
