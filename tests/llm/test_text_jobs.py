@@ -161,6 +161,14 @@ def test_quality_limits_follow_the_source(spark):
     assert [d for d, k in kept.items() if not k] == [5000]
 
 
+@pytest.mark.parametrize("size", [1, 20, 199, 200])
+def test_small_sources_have_limits_of_their_own(spark, size):
+    plain = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(900)]
+    rows = [(i, t, "en", "prose") for i, t in enumerate(plain)] + [(1000 + i, t.replace("x", "$#"), "en", "code") for i, t in enumerate(plain[:size])]
+    got = quality.quality_counts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert got.filter("not kept").count() == 0
+
+
 def test_tokens_read_back_as_the_library_encodes(spark, docs, texts, empty, tmp_path, tokenizer, monkeypatch):
     from tokenizers import Tokenizer
 
