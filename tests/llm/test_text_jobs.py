@@ -245,6 +245,24 @@ def test_secret_network_on_unseen_findings(spark, docs):
     assert secret_scan.find_secrets(docs).count() == docs.count()
 
 
+def test_every_long_string_is_judged():
+    """All credentials here are made up for the test."""
+    net, limit = secret_scan.model()
+
+    def found(text):
+        taken = secret_scan.pattern_spans(text)
+        return [text[a:b] for a, _, b in secret_scan.model_spans([text], [taken], net, limit)[0]]
+
+    rng = random.Random(4)
+    letters = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=16)) for _ in range(200)]
+    assert sum(found(f"login {x} here") == [x] for x in letters) > 160
+    rest = "/wJ4rXu7nFEMIxK7MDENGbPxRf1CYq9zKd83hTqL2"
+    assert found(f"keys AKIA{'Q7' * 8}{rest} end") == [rest]
+    assert found("the word internationalization is long") == []
+    spans = [(2, "assign", 30), (20, "hex", 28), (50, "hex", 80)]
+    assert list(secret_scan.candidates("a" * 100, spans)) == [(30, 50), (80, 100)]
+
+
 def test_license_statements(spark, docs):
     rows = [
         (1, "Intro.\nReleased under the MIT License.\nLicensed under the Apache License, Version 2.0."),

@@ -1,7 +1,7 @@
 """Secrets in documents: patterns, and a character network for what they miss.
 
 Three patterns find assignments to telling names, access keys and long hexadecimal
-strings. Every other long string of key characters is a candidate, which a small
+strings. Every long string of key characters outside their findings is a candidate, which a small
 convolutional network judges together with the characters around it. The network is plain
 numpy and runs inside the tasks; its weights are a few thousand numbers.
 """
@@ -24,7 +24,9 @@ ASSIGN = re.compile(rf"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{24,}")
 NAMES = ("passw", "secret", "token", "api")
-CANDIDATE = re.compile(rf"[{KEY}]{{16,}}")
+#: Characters of a candidate at least.
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[{KEY}]{{{SHORTEST},}}")
 KINDS = ("assign", "access", "hex", "model")
 
 Span = tuple[int, str, int]
@@ -144,17 +146,19 @@ def example_findings(count: int = 3000, seed: int = 7) -> list[tuple[str, int, i
     services and libraries hand out, and long harmless strings such as names, paths and hosts."""
     rng = random.Random(seed)
     alphabets = ("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
-    sounds = "th er on an re en le la de in ou is un st tion ment ble que al or ar ec ti ma no su".split()
+    sounds = "th er on an re en le la de in ou is un st tion ment ble que al or ar ec ti ma no su sch ung keit ge ver ich zu pf ein auf".split()
 
     def word():
         return "".join(rng.choice(sounds) for _ in range(rng.randint(1, 4)))
 
     def key():
+        if rng.random() < 0.15:  # passwords for applications are letters only
+            return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=16))
         body = "".join(rng.choices(rng.choice(alphabets), k=rng.randint(20, 64)))
         return rng.choice(("", "", "", "ghp_", "sk-", "xoxb-", "key-")) + body + rng.choice(("", "", "=", "=="))
 
     def harmless():
-        kind = rng.randrange(6)
+        kind = rng.randrange(7)
         if kind == 0:
             return "/".join(word() for _ in range(6)) + rng.choice((".html", ".py", "/"))
         if kind == 1:
@@ -165,6 +169,8 @@ def example_findings(count: int = 3000, seed: int = 7) -> list[tuple[str, int, i
             return "".join(word().capitalize() for _ in range(5)) + str(rng.randint(1, 99))
         if kind == 4:
             return f"20{rng.randint(10, 30)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}T{rng.randint(0, 23):02}.{rng.randint(0, 59):02}.{rng.randint(0, 59):02}"
+        if kind == 5:
+            return "".join(word() for _ in range(rng.randint(3, 6)))
         return rng.choice("-=_.") * rng.randint(16, 60) if rng.random() < 0.3 else word() + word() + "-" * rng.randint(1, 4) + word() * rng.randint(2, 5)
 
     out = []
@@ -187,7 +193,7 @@ def model(recall: float = 0.98) -> tuple[dict[str, np.ndarray], dict[bool, float
     """The trained network and its thresholds, for hexadecimal candidates and for others.
 
     A quarter of the examples is held out. Each threshold is the highest that still finds
-    ``recall`` of the held-out secrets of its group, and lies at even odds at least.
+    ``recall`` of the held-out secrets of its group.
     """
     examples = example_findings()
     x = np.stack([views(t, a, min(b, a + INSIDE))[0] for t, a, b, _ in examples])
@@ -199,7 +205,7 @@ def model(recall: float = 0.98) -> tuple[dict[str, np.ndarray], dict[bool, float
     limit = {}
     for group in (False, True):
         found = odds[(y[~fit] == 1) & (plain[~fit] == group)]
-        limit[group] = max(0.0, float(np.quantile(found, 1 - recall))) if len(found) else 0.0
+        limit[group] = float(np.quantile(found, 1 - recall, method="lower"))
     return net, limit
 
 
@@ -207,17 +213,33 @@ def _is_hex(value: str) -> bool:
     return not value.strip("0123456789abcdef")
 
 
+def candidates(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
+    """(start, end) of the long strings of key characters, without what is ``taken`` of them.
+
+    ``taken`` is ordered by start.
+    """
+    i = 0
+    for m in CANDIDATE.finditer(text):
+        at, end = m.span()
+        while i < len(taken) and taken[i][0] < end:
+            a, _, b = taken[i]
+            if a - at >= SHORTEST:
+                yield at, a
+            at = max(at, b)
+            if b > end:
+                break  # it may reach into the next string
+            i += 1
+        if end - at >= SHORTEST:
+            yield at, end
+
+
 def model_spans(texts: list[str], taken: list[list[Span]], net: dict[str, np.ndarray], limit: dict[bool, float]) -> list[list[Span]]:
     """Spans that the network adds, none of them overlapping one already ``taken``."""
     where, x = [], []
     for i, text in enumerate(texts):
-        for m in CANDIDATE.finditer(text):
-            value = m[0]
-            if any(a < m.end() and m.start() < b for a, _, b in taken[i]) or value.isalpha():
-                continue
-            seen = views(text, m.start(), m.end())
-            where.append((i, m.start(), m.end(), _is_hex(value), len(x)))
-            x += seen
+        for a, b in candidates(text, taken[i]):
+            where.append((i, a, b, _is_hex(text[a:b]), len(x)))
+            x += views(text, a, b)
     out: list[list[Span]] = [[] for _ in texts]
     if where:
         odds = np.maximum.reduceat(score(net, np.stack(x)), [w[4] for w in where])
