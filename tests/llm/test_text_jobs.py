@@ -7,6 +7,8 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -106,6 +108,33 @@ def test_repeats_equal_plain_search(docs, texts, empty, window):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_windows_of_frequent_symbols_meet_by_their_own_names():
+    """Rows of one symbol beyond what a task holds give the same repeats, in batches of any size."""
+    rng = np.random.default_rng(3)
+    n, size = 4000, 5
+    name, kind = np.sort(rng.choice([1, 2, 3, 4, 5], n, p=[0.1, 0.6, 0.1, 0.1, 0.1])), rng.integers(0, 300, n)
+    # the names of two kinds can differ in their last bits only
+    windows = [np.array([7, k], "<u8").tobytes() for k in kind.astype(np.uint64) << np.uint64(52)]
+    rows = pa.table({"name": name, "doc_id": np.arange(n), "first": np.zeros(n, np.int64), "end": np.full(n, size), "windows": pa.array(windows, pa.binary())})
+    first = {}
+    for i, key in enumerate(zip(name, kind, strict=True)):
+        first.setdefault(key, i)
+    want = set(range(n)) - set(first.values())
+    for held, step in ((50, 7), (50, 1000), (500, 64), (10**6, 64)):
+        with pytest.MonkeyPatch.context() as m:
+            m.setattr(repeats, "HELD", held)
+            met = pa.Table.from_batches(repeats._meet(iter(rows.to_batches(step)), size))
+        alone = met.filter(met["high"].is_valid())
+        assert bool(alone.num_rows) == (held < 10**6)
+        got = met.filter(met["high"].is_null())["doc_id"].to_pylist()
+        # a window's name follows from its words, so equal ones have one symbol; here the symbol is part of the kind
+        alone = alone.append_column("symbol", pa.array(name[alone["doc_id"].to_numpy()]))
+        for k in np.unique(name):
+            part = alone.filter(pc.equal(alone["symbol"], k)).drop_columns("symbol").sort_by([(c, "ascending") for c in ("high", "low", "doc_id", "first")])
+            got += [d for b in repeats._meet_alone(iter(part.to_batches(33)), size) for d in b["doc_id"].to_pylist()]
+        assert sorted(got) == sorted(want)
+
+
 def test_decontamination_equals_plain_search(spark, docs, texts, empty):
     low = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 

@@ -16,7 +16,9 @@ windows mostly pick the same. One row for each picked symbol then carries the ve
 hashes of its windows to the place where all equal symbols of the corpus meet.
 
 Before that, every task settles the repeats among its own documents and sends each distinct
-window once, so a passage that a third of the corpus shares arrives once from each batch.
+window once, so a passage that a third of the corpus shares arrives once from each batch. The
+windows of a symbol that is too frequent for one task are dealt out again by their own names, as
+only equal windows need to meet.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vesper.llm.text import utf8
+from vesper.session import materialize
 
 WINDOW = 20
 #: Rounds of pair naming after the runs; about three words to a symbol.
@@ -39,8 +42,10 @@ ROUNDS = 4
 PIECE = 1 << 20
 #: Words whose names a task remembers.
 MEMORY = 500_000
-#: Bytes of a window's name that travel; equal windows also share their symbol's 64 bits.
-SENT = 6
+#: Rows of one symbol that a task compares at a time; each has up to a window's length of windows.
+HELD = 1 << 16
+#: Makes the second half of a window's 128-bit name independent of the first.
+SECOND = np.array([0xC2B2AE3D27D4EB4F], np.uint64)
 NO_ID = -(1 << 63)
 
 
@@ -170,12 +175,12 @@ def _outline(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         starts = np.flatnonzero(which[:n] == which[size - 1 :]) if n > 0 else np.zeros(0, np.int64)
         if not len(starts):
             continue
-        name = window_names(words, size)[starts]
+        name, second = window_names(words, size)[starts], window_names(mix(words, SECOND), size)[starts]
         doc, place = ids[which[starts]], starts - firsts[which[starts]]
         # one pass settles the repeats among these documents
         order = np.lexsort((place, doc)) if (np.diff(ids) < 0).any() else np.arange(len(name))
         order = order[np.argsort(name[order], kind="stable")]
-        same = np.r_[False, name[order[1:]] == name[order[:-1]]]
+        same = np.r_[False, (name[order[1:]] == name[order[:-1]]) & (second[order[1:]] == second[order[:-1]])]
         lead = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
         repeat = np.zeros(len(name), bool)
         repeat[order] = (doc[order] != doc[lead]) | (place[order] != place[lead])
@@ -186,67 +191,107 @@ def _outline(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         breaks[firsts[:-1][np.diff(firsts) > 0]] = True
         symbol, at = anchors(words, breaks, starts, size)
         fresh = np.flatnonzero(~repeat)
-        name, symbol, at, doc, place = name[fresh], symbol[fresh], at[fresh], doc[fresh], place[fresh]
+        name, second, symbol, at, doc, place = name[fresh], second[fresh], symbol[fresh], at[fresh], doc[fresh], place[fresh]
         symbol = np.where(at < 0, name, symbol)
         # consecutive windows with one symbol share a row
         new = np.r_[True, (at[1:] != at[:-1]) | (at[1:] < 0) | (place[1:] != place[:-1] + 1) | (doc[1:] != doc[:-1])]
         rows = np.flatnonzero(new)
-        bounds = np.r_[rows, len(name)].astype(np.int32) * SENT
-        name = np.ascontiguousarray(name.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT])
-        packed = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(bounds), pa.py_buffer(name)])
-        end = place[np.r_[rows[1:], len(name)] - 1] + size
-        yield pa.record_batch({"name": pa.array(symbol[rows].view(np.int64)), "doc_id": pa.array(doc[rows]), "first": pa.array(place[rows]), "end": pa.array(end), "windows": packed})
+        stops = np.r_[rows[1:], len(name)]
+        both = np.stack([name, second], axis=1).astype("<u8")
+        for i in range(0, len(rows), PIECE):  # the bytes of one batch are counted in 32 bits
+            row, stop = rows[i : i + PIECE], stops[i : i + PIECE]
+            bounds = ((np.r_[row, stop[-1]] - row[0]) * 16).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(bounds), pa.py_buffer(both[row[0] : stop[-1]])])
+            yield pa.record_batch(
+                {"name": pa.array(symbol[row].view(np.int64)), "doc_id": pa.array(doc[row]), "first": pa.array(place[row]), "end": pa.array(place[stop - 1] + size), "windows": packed}
+            )
 
 
 # --- where equal symbols meet --------------------------------------------------------------
 
 
 def _meet(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Spans of the windows that an earlier place also has; rows are sorted by name."""
-    for table in _by_name(batches):
-        settled = table.filter(table["windows"].is_null())
-        yield from settled.select(["doc_id", "first", "end"]).combine_chunks().to_batches()
+    """Spans of the windows that an earlier place also has; rows are sorted by name.
+
+    The windows of too frequent symbols come out one by one, with their names ``high`` and ``low``.
+    """
+
+    def spans(found: dict[str, pa.Array]) -> pa.RecordBatch:
+        none = pa.nulls(len(found["first"]), pa.int64())
+        return pa.record_batch({**found, "high": none, "low": none})
+
+    for table, whole in _by_name(batches):
+        settled = table.filter(table["windows"].is_null()).combine_chunks()
+        if settled.num_rows:
+            yield spans({c: settled[c].combine_chunks() for c in ("doc_id", "first", "end")})
         rows = table.filter(table["windows"].is_valid()).combine_chunks()
         name = rows["name"].to_numpy()
-        alone = np.r_[True, name[1:] != name[:-1]] & np.r_[name[1:] != name[:-1], True] if len(name) else np.zeros(0, bool)
-        rows = rows.filter(pa.array(~alone))
+        if whole and len(name):
+            rows = rows.filter(pa.array(~(np.r_[True, name[1:] != name[:-1]] & np.r_[name[1:] != name[:-1], True])))
         if not rows.num_rows:
             continue
         count = (rows["end"].to_numpy() - rows["first"].to_numpy() - size + 1).astype(np.int64)
-        sent = np.frombuffer(b"".join(rows["windows"].to_pylist()), np.uint8).reshape(-1, SENT)
-        window = np.pad(sent, ((0, 0), (0, 8 - SENT))).view("<u8")[:, 0]
+        high, low = np.frombuffer(b"".join(rows["windows"].to_pylist()), "<u8").reshape(-1, 2).T
         row = np.repeat(np.arange(len(count)), count)
-        name, doc = rows["name"].to_numpy()[row], rows["doc_id"].to_numpy()[row]
+        doc = rows["doc_id"].to_numpy()[row]
         place = rows["first"].to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        order = np.lexsort((place, doc, window, name))
-        name, doc, place, window = name[order], doc[order], place[order], window[order]
-        same = np.r_[False, (name[1:] == name[:-1]) & (window[1:] == window[:-1])]
-        lead = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
-        repeat = (doc != doc[lead]) | (place != place[lead])
-        yield pa.record_batch(_spans(doc[repeat], place[repeat], size))
+        if whole:
+            order = np.lexsort((place, doc, low, high))
+            repeat, _ = _repeated(high[order], low[order], doc[order], place[order])
+            yield spans(_spans(doc[order][repeat], place[order][repeat], size))
+        else:
+            names = {k: pa.array(np.ascontiguousarray(v).view(np.int64)) for k, v in (("high", high), ("low", low))}
+            yield pa.record_batch({"doc_id": pa.array(doc), "first": pa.array(place), "end": pa.array(place + size), **names})
+
+
+def _repeated(high: np.ndarray, low: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, int]:
+    """Which of the sorted windows an earlier place also has, and where the last window's first place is."""
+    same = np.r_[False, (high[1:] == high[:-1]) & (low[1:] == low[:-1])]
+    lead = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
+    return (doc != doc[lead]) | (place != place[lead]), int(lead[-1])
 
 
-def _by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Tables that hold all rows of each of their names."""
-    held: list[pa.RecordBatch] = []
+def _meet_alone(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Spans of single windows that an earlier place also has; rows are sorted by window and place."""
+    last = np.zeros((4, 0), np.int64)
     for b in batches:
+        if b.num_rows:
+            rows = np.concatenate([last, np.stack([b[c].to_numpy() for c in ("high", "low", "doc_id", "first")])], axis=1)
+            repeat, lead = _repeated(*rows)
+            yield pa.record_batch(_spans(rows[2][repeat], rows[3][repeat], size))
+            last = rows[:, lead : lead + 1]
+
+
+def _by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, bool]]:
+    """Tables that hold all rows of each of their names, and (with False) parts of the names that
+    have more than ``HELD`` rows."""
+    held: list[pa.RecordBatch] = []  # rows of one name
+    large = None
+    for b in batches:
+        if large is not None and b.num_rows:
+            more = int(np.searchsorted(b["name"].to_numpy(), large, "right"))
+            if more:
+                yield pa.Table.from_batches([b.slice(0, more)]), False
+                b = b.slice(more)
         if not b.num_rows:
             continue
+        large = None
         name = b["name"].to_numpy()
         cut = int(np.searchsorted(name, name[-1]))
-        if cut or (held and held[-1]["name"][-1].as_py() != name[0]):
-            head = int(np.searchsorted(name, name[0], "right")) if not cut else cut
-            if cut:
-                held.append(b.slice(0, cut))
-                yield pa.Table.from_batches(held)
-                held = [b.slice(cut)]
-            else:
-                yield pa.Table.from_batches(held)
-                held = [b.slice(0, head)]
-        else:
-            held.append(b)
+        if held and (cut or held[-1]["name"][-1].as_py() != name[0]):
+            # the held name may go on in this batch
+            end = int(np.searchsorted(name, held[-1]["name"][-1].as_py(), "right"))
+            yield pa.Table.from_batches([*held, b.slice(0, end)]), True
+            held, b, cut = [], b.slice(end), cut - end
+        if cut > 0:
+            yield pa.Table.from_batches([b.slice(0, cut)]), True
+            b = b.slice(cut)
+        held.append(b)
+        if sum(x.num_rows for x in held) > HELD:
+            yield pa.Table.from_batches(held), False
+            held, large = [], name[-1]
     if held:
-        yield pa.Table.from_batches(held)
+        yield pa.Table.from_batches(held), True
 
 
 # --- the operator ---------------------------------------------------------------------------
@@ -260,7 +305,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     outline = rows.mapInArrow(lambda b: _outline(b, window), "name long, doc_id long, first long, end long, windows binary")
-    return outline.repartition("name").sortWithinPartitions("name").mapInArrow(lambda b: _meet(b, window), "doc_id long, first long, end long")
+    met = outline.repartition("name").sortWithinPartitions("name").mapInArrow(lambda b: _meet(b, window), "doc_id long, first long, end long, high long, low long")
+    met = materialize(met, "repeated-spans")
+    alone = met.filter("high is not null").repartition("high", "low").sortWithinPartitions("high", "low", "doc_id", "first")
+    return met.filter("high is null").select("doc_id", "first", "end").union(alone.mapInArrow(lambda b: _meet_alone(b, window), "doc_id long, first long, end long"))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
