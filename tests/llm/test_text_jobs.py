@@ -73,6 +73,23 @@ def test_near_duplicate_groups_equal_all_pairs(docs, texts, empty):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root.values()))
 
 
+def test_documents_that_share_or_lack_a_doc_id(spark):
+    """Each is a document of its own, for near duplicates and for the mix."""
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(400)) for _ in range(4))
+    rows = [(1, a), (1, b), (1, b), (None, c), (None, f"{c} end"), (None, a), (None, d), (7, d)]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = sorted((r.doc_id or 0, r.text.removesuffix(" end")) for r in kept)
+    assert got == sorted([(1, a), (1, b), (0, c), (7, d)])
+
+    rows = [(None, "w " * (1 + i % 9) + str(i), "ab"[i % 2]) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = {(r.source, r.row): r.copies for r in mixing.mix(table).collect()}
+    held = Counter((r.source, r.row) for r in mixing.repeat_to_mix(table).select("source", F.xxhash64("text").alias("row")).collect())
+    assert held == Counter({k: n for k, n in plan.items() if n})
+    assert len(set(plan.values())) > 1
+
+
 def test_fingerprints_within_four_bits_share_a_key():
     rng = np.random.default_rng(1)
     fp = rng.integers(0, 2**63, 400, dtype=np.uint64)

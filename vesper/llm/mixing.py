@@ -40,11 +40,10 @@ def sizes(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [(len(t.split()), xxhash.xxh64_intdigest(t) >> 1) for t in utf8(b["text"])]
-            size, row = ([x[i] for x in found] for i in (0, 1))
-            yield pa.record_batch({"doc_id": b["doc_id"], "source": b["source"], "size": pa.array(size, pa.int64()), "row": pa.array(row, pa.int64())})
+            size = [len(t.split()) for t in utf8(b["text"])]
+            yield pa.record_batch({"doc_id": b["doc_id"], "source": b["source"], "size": pa.array(size, pa.int64()), "row": b["row"]})
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string"), F.xxhash64(F.col("text").cast("string")).alias("row"))
     return rows.mapInArrow(count, "doc_id long, source string, size long, row long")
 
 
@@ -155,8 +154,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), share: float =
 
 def repeat_to_mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), share: float = 1.0, seed: int = 1) -> DataFrame:
     """The rows of ``docs`` as often as the mix holds them, with their own columns only."""
-    plan = mix(docs, weights, share, seed).filter("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_from"), F.col("copies").alias("_copies"))
-    plan = plan.groupBy("_id", "_from").agg(F.max("_copies").alias("_copies"))
-    packed = docs.select(F.col("doc_id").alias("id"), F.col("source").alias("from"), F.struct(*docs.columns).alias("doc"))
-    held = packed.join(plan, F.col("id").eqNullSafe(F.col("_id")) & F.col("from").eqNullSafe(F.col("_from")))
+    plan = mix(docs, weights, share, seed).filter("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_from"), F.col("row").alias("_row"), F.col("copies").alias("_copies"))
+    # exact repeats of a row have the same number
+    plan = plan.dropDuplicates(["_id", "_from", "_row"])
+    packed = docs.select(
+        F.col("doc_id").cast("long").alias("id"), F.col("source").cast("string").alias("from"), F.xxhash64(F.col("text").cast("string")).alias("row"), F.struct(*docs.columns).alias("doc")
+    )
+    held = packed.join(plan, (F.col("row") == F.col("_row")) & F.col("id").eqNullSafe(F.col("_id")) & F.col("from").eqNullSafe(F.col("_from")))
     return held.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select("doc.*")

@@ -69,14 +69,18 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, fp): the fingerprint of every document's whole text, as a signed long."""
+    """(doc_id, row, fp): the fingerprint of every document's whole text, as a signed long.
+
+    ``row`` is a hash of the text, which tells apart rows that share a doc_id.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             fp = np.array([fingerprint(t, shingle_words) for t in utf8(b["text"])], np.uint64)
-            yield pa.record_batch({"doc_id": b["doc_id"], "fp": pa.array(fp.view(np.int64))})
+            yield pa.record_batch({"doc_id": b["doc_id"], "row": b["row"], "fp": pa.array(fp.view(np.int64))})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fp long")
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("row"), text.alias("text")).mapInArrow(run, "doc_id long, row long, fp long")
 
 
 # --- keys -----------------------------------------------------------------------------
@@ -235,6 +239,12 @@ def links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return first.filter("key is null").select("a", "b").union(cells.groupBy("key", "i", "j").applyInArrow(between, "a long, b long")).distinct()
 
 
+def _with_roots(classes: DataFrame, max_bits: int) -> DataFrame:
+    """``classes``, one row a fingerprint, with the ``root`` that all fingerprints of a group share."""
+    roots = smallest_reachable(links(classes, max_bits)).withColumnRenamed("node", "fp")
+    return classes.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fp, component_id) for every row of ``docs`` (columns doc_id, text).
 
@@ -243,21 +253,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     linked like any other. Rows with a null doc_id take part and get the smallest id of
     their group, null when all its ids are null. Repeated rows each get their row.
     """
-    fps = materialize(fingerprints(docs, shingle_words), "fingerprints")
+    fps = materialize(fingerprints(docs, shingle_words).drop("row"), "fingerprints")
     classes = materialize(fps.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
-    roots = smallest_reachable(links(classes, max_bits)).withColumnRenamed("node", "fp")
-    classes = classes.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    classes = _with_roots(classes, max_bits)
     least = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return fps.join(classes.join(least, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its near-duplicate group.
+    """One document of each near-duplicate group of ``docs``: the one with the smallest doc_id.
 
-    Rows that repeat the kept doc_id are reduced to one. Rows without a doc_id are no
-    group's choice: of those, only exact copies of each other are reduced to one.
+    Documents without a doc_id come last. Of those that share the doc_id, or have none, the one with
+    the smallest hash of its text stays. Exact repeats of a row are one document.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.filter("doc_id = component_id").select("doc_id")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.union(docs.filter("doc_id is null").dropDuplicates(["text"]))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
+    classes = materialize(fingerprints(docs, shingle_words).groupBy("fp").agg(F.min(order).alias("best")), "fingerprint-classes")
+    kept = _with_roots(classes, max_bits).groupBy("root").agg(F.min("best").alias("best")).select(F.col("best.doc_id").alias("_id"), F.col("best.row").alias("_row"))
+    packed = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(F.col("text").cast("string")).alias("row"), F.struct(*docs.columns).alias("doc"))
+    chosen = packed.join(kept, (F.col("row") == F.col("_row")) & F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+    return chosen.dropDuplicates(["id", "row"]).select("doc.*")
