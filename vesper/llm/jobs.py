@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesper.llm import archive, decontaminate, licenses, mixing, quality, repeats, secret_scan, simhash, token_files, url_filter
+from vesper.llm import archive, decontaminate, embedding_dups, licenses, mixing, quality, repeats, secret_scan, simhash, token_files, url_filter
 from vesper.session import new_table_path
 
 #: Address rules of this crawl; the longest that fits decides.
@@ -81,3 +81,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Keys and passwords in every document."""
     return secret_scan.find_secrets(_table(spark, folder, "documents"))
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding vector."""
+    return embedding_dups.near_duplicate_vectors(_table(spark, folder, "embeddings"))
