@@ -23,6 +23,13 @@ def test_equal_vectors_are_at_distance_zero():
     assert exact_distances("cosine", v[0], v)[0] == 0.0
 
 
+def test_scaled_copies_are_at_distance_zero():
+    v = np.random.default_rng(0).normal(size=(300, 64))
+    assert all(exact_distances("cosine", x, np.stack([x, 2 * x, x / 3, -x]))[:3].max() == 0.0 for x in v)
+    near = v[0] + np.eye(64)[0] * 1e-5
+    assert 0 < exact_distances("cosine", v[0], near[None])[0] < 1e-11
+
+
 def test_degrees_ignore_edges_to_missing_nodes(spark):
     nodes = spark.createDataFrame([(1,), (2,), (3,)], "node_id long")
     edges = spark.createDataFrame([(1, 2), (1, 2), (2, 2), (1, 9), (9, 1)], "src long, dst long")

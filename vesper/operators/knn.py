@@ -43,6 +43,10 @@ def _matrix(arr: pa.ChunkedArray | pa.Array, n: int) -> np.ndarray:
     return flat.reshape(n, -1)
 
 
+#: Rounding error of a cosine in double precision, for each element.
+ROUNDING = float(np.finfo(np.float64).eps)
+
+
 def exact_distances(metric: str, q: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Distances from one query vector ``q`` to rows of ``c``, pair by pair, in double."""
     if metric == "cosine":
@@ -52,8 +56,8 @@ def exact_distances(metric: str, q: np.ndarray, c: np.ndarray) -> np.ndarray:
         den = nq * nc
         with np.errstate(divide="ignore", invalid="ignore"):
             sim = np.where(den == 0, 0.0, d / np.where(den == 0, 1.0, den))
-        # equal vectors are at distance 0, not at a rounding error on either side of it
-        return np.where((c == q).all(axis=1) & (den > 0), 0.0, 1.0 - sim)
+        # vectors of one direction are at distance 0, not at a rounding error on either side of it
+        return np.where(np.abs(1.0 - sim) < len(q) * ROUNDING, 0.0, 1.0 - sim)
     if metric == "euclidean":
         diff = c - q
         return np.sqrt(np.einsum("ij,ij->i", diff, diff))

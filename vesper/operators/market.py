@@ -9,11 +9,18 @@ their end points -- windows again, with no per-lot Python loop.
 
 from __future__ import annotations
 
+from bisect import insort
+from collections import deque
+from math import ceil
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vesper.operators.fold import fold
+from vesper.operators.series import Holt
+
 
 def clean_bars(bars: DataFrame) -> DataFrame:
     """One bar per (symbol, ts) with a close."""
@@ -201,3 +208,39 @@ def match_lots_fifo(fills: DataFrame, eps: float = 1e-9) -> DataFrame:
         F.lit(None).cast("double").alias("gain"),
     )
     return matched.unionByName(short)
+
+
+def prediction_intervals(bars: DataFrame, coverage: float = 0.95, warmup: int = 500, recent: int = 100, rate: float = 0.005) -> DataFrame:
+    """An interval around the forecast of each close, which adapts towards holding ``coverage`` of them.
+
+    The forecast is Holt's level and trend after the bar before. Its half width is a quantile of
+    the absolute errors of all earlier forecasts of the symbol. Where too few of the last ``recent``
+    closes lay inside, the next quantile is higher, else lower. The first ``warmup`` errors give no row. A
+    task keeps one number for each earlier bar of a symbol.
+    """
+
+    def start():
+        holt, scores, inside, alpha = Holt(), [], deque(maxlen=recent), 1 - coverage
+
+        def step(rows: pd.DataFrame) -> pd.DataFrame:
+            nonlocal alpha
+            out = []
+            for ts, close in zip(rows["ts"], rows["close"].tolist(), strict=True):
+                forecast = holt.forecast()
+                if forecast is not None:
+                    n = len(scores)
+                    if n >= warmup:
+                        width = scores[min(ceil((1 - alpha) * (n + 1)) - 1, n - 1)]
+                        lower, upper = forecast - width, forecast + width
+                        inside.append(lower <= close <= upper)
+                        share = sum(inside) / len(inside)
+                        out.append((rows["symbol"].iloc[0], ts, forecast, lower, upper, alpha, inside[-1], share))
+                        alpha = min(0.2, max(0.001, alpha + rate * (share - coverage)))
+                    insort(scores, abs(close - forecast))
+                holt.add(close)
+            return pd.DataFrame(out, columns=["symbol", "ts", "prediction", "lower", "upper", "alpha", "covered", "coverage"])
+
+        return step
+
+    schema = "symbol string, ts timestamp, prediction double, lower double, upper double, alpha double, covered boolean, coverage double"
+    return fold(bars.select("symbol", "ts", "close"), ["symbol"], ["ts"], start, schema)

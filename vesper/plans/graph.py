@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vesper.operators import graph as G
 from vesper.operators import hypergraph as H
 from vesper.operators import rdf as R
+from vesper.operators.order import dependence_order
 from vesper.session import materialize, new_table_path
 from vesper.sources.tables import read_table
 
@@ -110,6 +111,12 @@ def export_graph(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(schema).option("timestampFormat", time).option("mode", "FAILFAST").json(path)
 
 
+def citation_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Nodes in order of what they cite, cycles merged, with the costliest chain of citations."""
+    n, e = _nodes(spark, base), _edges(spark, base)
+    return dependence_order(n, G.real_edges(n, e.filter(F.upper("type") == "CITES")))
+
+
 def shortest_paths_hops(spark: SparkSession, base: str, max_hops: int = 6) -> DataFrame:
     """Fewest-hop distances from 20 seed nodes, at most 6 hops."""
     r = G.bfs_hops(_seeds(spark, base), _edges(spark, base), max_hops=max_hops)

@@ -32,6 +32,11 @@ def drawdowns(spark: SparkSession, base: str) -> DataFrame:
     return M.drawdowns(_bars(spark, base))
 
 
+def prediction_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast of each close with an interval that adapts towards holding 95% of closes."""
+    return M.prediction_intervals(_bars(spark, base))
+
+
 def match_lots_fifo(spark: SparkSession, base: str) -> DataFrame:
     """FIFO matching of sells to earlier buys per account and symbol."""
     return M.match_lots_fifo(read_table(spark, base, "fills"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesper.operators import series as S
+from vesper.operators.periods import similar_periods as find_periods
 from vesper.session import new_table_path
 from vesper.sources.tables import read_table
 
@@ -98,3 +99,7 @@ def correlation_network(
         "a", "b", F.col("days").cast("bigint"), "r", F.abs("r").alias("weight")
     )
 
+
+def similar_periods(spark: SparkSession, base: str) -> DataFrame:
+    """The three most similar earlier weeks of every week of a station's hourly temperatures."""
+    return find_periods(S.hourly_mean(_clean(spark, base)), "station_id", "hour", "value")

@@ -75,16 +75,18 @@ def _text_rules() -> dict[str, F.Column]:
         found = F.split(F.lower("body"), r"\s+")
         return F.size(F.array_except(F.array(*map(F.lit, text.lower().split())), found)) == 0
 
-    category = F.when(F.schema_of_variant(key("category")) == "STRING", F.variant_get(meta, "$.category", "string"))
+    def text(name: str) -> F.Column:
+        return F.when(F.schema_of_variant(key(name)) == "STRING", F.variant_get(meta, f"$.{name}", "string"))
+
     return {
         "has_city": exists("city"),
         "no_score": ~exists("score"),
         "null_age": F.is_variant_null(key("age")),
         "cafe": has_words("CAFÉ"),
         "two_words": has_words("café BreBre"),
-        "starts": category.startswith("s"),
-        "ends": category.endswith("s"),
-        "within": category.contains("a"),
+        "starts": text("category").startswith("s"),
+        "ends": text("category").endswith("s"),
+        "within": text("city").contains("a"),
     }
 
 

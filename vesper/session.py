@@ -75,7 +75,7 @@ def materialize(df: DataFrame, name: str = "round") -> DataFrame:
     """
     path = new_table_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 BROADCAST_MAX_ROWS = 100_000
