@@ -131,8 +131,8 @@ def test_windows_of_frequent_symbols_meet_by_their_own_names():
     n, size = 4000, 5
     name, kind = np.sort(rng.choice([1, 2, 3, 4, 5], n, p=[0.1, 0.6, 0.1, 0.1, 0.1])), rng.integers(0, 300, n)
     # the names of two kinds can differ in their last bits only
-    windows = [np.array([7, k], "<u8").tobytes() for k in kind.astype(np.uint64) << np.uint64(52)]
-    rows = pa.table({"name": name, "doc_id": np.arange(n), "first": np.zeros(n, np.int64), "end": np.full(n, size), "windows": pa.array(windows, pa.binary())})
+    windows = [np.array((7, k << 7), repeats.TRAVELS).tobytes() for k in kind.tolist()]
+    rows = pa.table({"name": name, "doc_id": np.arange(n), "span": np.full(n, size), "windows": pa.array(windows, pa.binary())})
     first = {}
     for i, key in enumerate(zip(name, kind, strict=True)):
         first.setdefault(key, i)

@@ -44,8 +44,11 @@ PIECE = 1 << 20
 MEMORY = 500_000
 #: Rows of one symbol that a task compares at a time; each has up to a window's length of windows.
 HELD = 1 << 16
-#: Makes the second half of a window's 128-bit name independent of the first.
+#: Makes the second part of a window's name independent of the first.
 SECOND = np.array([0xC2B2AE3D27D4EB4F], np.uint64)
+#: A window's name as it travels: 80 bits, beside the 64 of the symbol that it must share too. A billion
+#: different windows under one symbol have odds of one in two million that any two get the same name.
+TRAVELS = np.dtype([("high", "<u8"), ("low", "<u2")])
 NO_ID = -(1 << 63)
 
 
@@ -167,6 +170,11 @@ def _spans(doc: np.ndarray, start: np.ndarray, size: int) -> dict[str, pa.Array]
     return {"doc_id": pa.array(doc[at]), "first": pa.array(start[at]), "end": pa.array(start[last] + size)}
 
 
+def _packed(found: dict[str, pa.Array]) -> dict[str, pa.Array]:
+    """A span's first word and end as one number, so that rows stay short on their way."""
+    return {"doc_id": found["doc_id"], "span": pa.array(found["first"].to_numpy() << 32 | found["end"].to_numpy())}
+
+
 def _outline(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Spans settled here (``windows`` null), and the picked symbols with their windows."""
     for ids, firsts, words in _pieces(batches):
@@ -185,7 +193,7 @@ def _outline(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         repeat = np.zeros(len(name), bool)
         repeat[order] = (doc[order] != doc[lead]) | (place[order] != place[lead])
         found = _spans(doc[repeat], place[repeat], size)
-        yield pa.record_batch({"name": found["doc_id"], **found, "windows": pa.nulls(len(found["first"]), pa.binary())})
+        yield pa.record_batch({"name": found["doc_id"], **_packed(found), "windows": pa.nulls(len(found["first"]), pa.binary())})
 
         breaks = np.zeros(len(words), bool)
         breaks[firsts[:-1][np.diff(firsts) > 0]] = True
@@ -197,13 +205,14 @@ def _outline(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         new = np.r_[True, (at[1:] != at[:-1]) | (at[1:] < 0) | (place[1:] != place[:-1] + 1) | (doc[1:] != doc[:-1])]
         rows = np.flatnonzero(new)
         stops = np.r_[rows[1:], len(name)]
-        both = np.stack([name, second], axis=1).astype("<u8")
+        both = np.empty(len(name), TRAVELS)
+        both["high"], both["low"] = name, second >> np.uint64(48)
         for i in range(0, len(rows), PIECE):  # the bytes of one batch are counted in 32 bits
             row, stop = rows[i : i + PIECE], stops[i : i + PIECE]
-            bounds = ((np.r_[row, stop[-1]] - row[0]) * 16).astype(np.int32)
+            bounds = ((np.r_[row, stop[-1]] - row[0]) * TRAVELS.itemsize).astype(np.int32)
             packed = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(bounds), pa.py_buffer(both[row[0] : stop[-1]])])
             yield pa.record_batch(
-                {"name": pa.array(symbol[row].view(np.int64)), "doc_id": pa.array(doc[row]), "first": pa.array(place[row]), "end": pa.array(place[stop - 1] + size), "windows": packed}
+                {"name": pa.array(symbol[row].view(np.int64)), **_packed({"doc_id": pa.array(doc[row]), "first": pa.array(place[row]), "end": pa.array(place[stop - 1] + size)}), "windows": packed}
             )
 
 
@@ -223,18 +232,21 @@ def _meet(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
     for table, whole in _by_name(batches):
         settled = table.filter(table["windows"].is_null()).combine_chunks()
         if settled.num_rows:
-            yield spans({c: settled[c].combine_chunks() for c in ("doc_id", "first", "end")})
+            span = settled["span"].to_numpy()
+            yield spans({"doc_id": settled["doc_id"].combine_chunks(), "first": pa.array(span >> 32), "end": pa.array(span & 0xFFFFFFFF)})
         rows = table.filter(table["windows"].is_valid()).combine_chunks()
         name = rows["name"].to_numpy()
         if whole and len(name):
             rows = rows.filter(pa.array(~(np.r_[True, name[1:] != name[:-1]] & np.r_[name[1:] != name[:-1], True])))
         if not rows.num_rows:
             continue
-        count = (rows["end"].to_numpy() - rows["first"].to_numpy() - size + 1).astype(np.int64)
-        high, low = np.frombuffer(b"".join(rows["windows"].to_pylist()), "<u8").reshape(-1, 2).T
+        first, end = rows["span"].to_numpy() >> 32, rows["span"].to_numpy() & 0xFFFFFFFF
+        count = end - first - size + 1
+        names = np.frombuffer(b"".join(rows["windows"].to_pylist()), TRAVELS)
+        high, low = np.ascontiguousarray(names["high"]), names["low"].astype(np.uint64)
         row = np.repeat(np.arange(len(count)), count)
         doc = rows["doc_id"].to_numpy()[row]
-        place = rows["first"].to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        place = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         if whole:
             order = np.lexsort((place, doc, low, high))
             repeat, _ = _repeated(high[order], low[order], doc[order], place[order])
@@ -304,7 +316,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     count as one document before all others, at the places of their words.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    outline = rows.mapInArrow(lambda b: _outline(b, window), "name long, doc_id long, first long, end long, windows binary")
+    outline = rows.mapInArrow(lambda b: _outline(b, window), "name long, doc_id long, span long, windows binary")
     met = outline.repartition("name").sortWithinPartitions("name").mapInArrow(lambda b: _meet(b, window), "doc_id long, first long, end long, high long, low long")
     met = materialize(met, "repeated-spans")
     alone = met.filter("high is not null").repartition("high", "low").sortWithinPartitions("high", "low", "doc_id", "first")
