@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vesper.operators import graph as G
 from vesper.operators import hypergraph as H
 from vesper.operators import rdf as R
+from vesper.operators import spectrum
 from vesper.operators.order import dependence_order
 from vesper.session import materialize, new_table_path
 from vesper.sources.tables import read_table
@@ -154,6 +155,11 @@ def pagerank(spark: SparkSession, base: str) -> DataFrame:
     return G.pagerank(G.all_node_ids(n, e), e)
 
 
+def algebraic_connectivity(spark: SparkSession, base: str) -> DataFrame:
+    """How well each connected part of the graph holds together."""
+    return spectrum.algebraic_connectivity(G.weighted_undirected(_edges(spark, base)).filter("w > 0"))
+
+
 def modularity_by_block(spark: SparkSession, base: str) -> DataFrame:
     """Modularity and cut of the labelling 'first label or none'."""
     n, e = _nodes(spark, base), _edges(spark, base)
