@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vesper.operators import graph as G
 from vesper.operators import hypergraph as H
 from vesper.operators import rdf as R
-from vesper.operators import spectrum
+from vesper.operators import rdf_paths, routes, spectrum
 from vesper.operators.order import dependence_order
 from vesper.session import materialize, new_table_path
 from vesper.sources.tables import read_table
@@ -124,6 +124,15 @@ def shortest_paths_hops(spark: SparkSession, base: str, max_hops: int = 6) -> Da
     return r.select(F.col("start").alias("seed"), "node_id", "hops")
 
 
+def shortest_routes(spark: SparkSession, base: str) -> DataFrame:
+    """Nodes and edges of a route with the fewest edges, and of a lightest one, from the seeds to all they reach."""
+    seeds = _seeds(spark, base).toDF("seed")
+    weight = F.coalesce("weight", F.lit(1.0))
+    edges = G.real_edges(_nodes(spark, base), _edges(spark, base)).filter(weight >= 0)
+    found = [routes.shortest_routes(seeds, edges, by).withColumn("measure", F.lit(name)) for name, by in (("hops", None), ("weight", weight))]
+    return found[0].union(found[1]).select("seed", "node_id", "measure", "length", "path", "edges")
+
+
 def weighted_shortest_paths(spark: SparkSession, base: str) -> DataFrame:
     """Least total weight from the seed nodes (missing weight counts 1)."""
     r = G.weighted_paths(_seeds(spark, base), _edges(spark, base))
@@ -255,6 +264,24 @@ def property_path_knows(spark: SparkSession, base: str) -> DataFrame:
     return R.closure(t, NS + "knows")
 
 
+def _knowledge_paths() -> dict[str, rdf_paths.Path]:
+    works, knows, cites, name, label = (NS + x for x in ("worksFor", "knows", "cites", "name", "label"))
+    return {
+        "colleague": ("then", works, ("back", works)),
+        "called": ("or", name, label),
+        "home": ("then", NS + "address", NS + "city"),
+        "basis": ("then", ("many", cites), NS + "published"),
+        "contact": ("then", ("maybe", knows), works),
+        "related": ("or", ("then", ("back", cites), cites), cites),
+        "other": ("not", NS + "type", name, label, NS + "age"),
+    }
+
+
+def property_paths(spark: SparkSession, base: str) -> DataFrame:
+    """How people, works and places are related over more than one statement."""
+    return rdf_paths.property_paths(read_table(spark, base, "triples"), _knowledge_paths())
+
+
 def triple_stats(spark: SparkSession, base: str) -> DataFrame:
     """Statement, subject and language counts per (graph, predicate)."""
     return R.stats(read_table(spark, base, "triples"))
