@@ -11,6 +11,7 @@ from vesper.operators import graph as G
 from vesper.operators import hypergraph as H
 from vesper.operators import rdf as R
 from vesper.operators import rdf_paths, routes, spectrum
+from vesper.operators.attention import linear_attention
 from vesper.operators.order import dependence_order
 from vesper.session import materialize, new_table_path
 from vesper.sources.tables import read_table
@@ -219,6 +220,11 @@ def attention_pool(spark: SparkSession, base: str) -> DataFrame:
     return G.attention_pool(_nodes(spark, base), _edges(spark, base))
 
 
+def global_attention(spark: SparkSession, base: str) -> DataFrame:
+    """Mean of all nodes' embeddings for every node, weighted by likeness to its own."""
+    return linear_attention(_nodes(spark, base), "node_id", "embedding")
+
+
 def graphsage_layer(spark: SparkSession, base: str, dim: int = 16) -> DataFrame:
     """One layer over up to ten sampled neighbours, with W[i][j] = (((16i + j) mod 100) / 100 - 0.5) / 4."""
     w = [[((16 * i + j) % 100 / 100 - 0.5) / 4 for j in range(dim)] for i in range(dim)]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vesper.functions import vectors as V
 from vesper.functions.payload import compile_filter, parsed_metadata
+from vesper.operators.attention import hyperbolic_centroids as curved_centroids
 from vesper.operators.knn import knn_join, range_join, similarity_self_join, softmax_denominators
 from vesper.operators.text import bm25_doc_weights, bm25_top, build_bm25_index, tokens
 from vesper.plans import inputs
@@ -520,6 +521,12 @@ def hyperbolic_knn(spark: SparkSession, base: str, k: int = 10, scale: float = 0
     return knn_join(q, pts, k=k, metric="poincare", groups=["collection"])
 
 
+def hyperbolic_centroids(spark: SparkSession, base: str, scale: float = 0.5) -> DataFrame:
+    """Centre of each category of docs_main points in the Poincare ball, with their spread around it."""
+    pts = _docs_points(spark, base, ("category",)).filter(F.col("category").isNotNull()).withColumn("vector", V.scale("vector", scale))
+    return curved_centroids(pts, "category", "vector")
+
+
 def sparse_top(vec: str, nnz: int) -> F.Column:
     """Dense copy keeping the nnz largest magnitudes (ties by lower index), zero elsewhere."""
     v = F.col(vec)
