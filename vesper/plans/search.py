@@ -523,7 +523,7 @@ def hyperbolic_knn(spark: SparkSession, base: str, k: int = 10, scale: float = 0
 
 def hyperbolic_centroids(spark: SparkSession, base: str, scale: float = 0.5) -> DataFrame:
     """Centre of each category of docs_main points in the Poincare ball, with their spread around it."""
-    pts = _docs_points(spark, base, ("category",)).filter(F.col("category").isNotNull()).withColumn("vector", V.scale("vector", scale))
+    pts = _docs_points(spark, base).filter(F.col("category").isNotNull()).withColumn("vector", V.scale("vector", scale))
     return curved_centroids(pts, "category", "vector")
 
 
