@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from vesper.operators import graph as G
@@ -136,10 +137,11 @@ def test_min_cut_of_large_groups(spark):
     assert got == {"two": (10_000, 1.25), "one": (5000, 4.0)}
 
 
-def test_louvain_quality_laws(spark):
+@pytest.mark.parametrize("fast_rounds", [40, 1])
+def test_louvain_quality_laws(spark, fast_rounds):
     e = edges_df(spark)
     wund = G.weighted_undirected(e)
-    labels = G.louvain(ids_df(spark), wund)
+    labels = G.louvain(ids_df(spark), wund, fast_rounds=fast_rounds)
     lab = {r.node_id: r.community for r in labels.collect()}
     assert set(lab) == set(NODES)
     w = {(r.u, r.v): r.w for r in wund.collect()}
@@ -178,3 +180,13 @@ def test_bfs_hops_and_weighted_paths(spark):
     assert hops == {1: 0, 2: 1, 3: 1, 4: 2}
     cost = {r.node_id: r.cost for r in G.weighted_paths(starts, e).collect()}
     assert cost == {1: 0.0, 2: 1.0, 3: 2.0, 4: 3.0}
+
+
+def test_layers_take_vectors_of_any_size(spark):
+    """Large vectors do not overflow; those of another length than the weights count as none."""
+    nodes = spark.createDataFrame([(1, [1.0, 0.0]), (2, [900.0, 0.0]), (3, [1000.0, 3.0]), (4, [1.0])], "node_id long, embedding array<double>")
+    edges = spark.createDataFrame([(2, 3, 1.0), (1, 3, 1.0), (4, 3, 1.0), (3, 1, 2.0)], "src long, dst long, weight double")
+    pooled = {r.node_id: r.embedding for r in G.attention_pool(nodes, edges).collect()}
+    assert pooled[3] == [900.0, 0.0]
+    layer = {r.node_id: r.embedding for r in G.gcn(nodes, edges, [[1.0], [1.0]], [0.5]).collect()}
+    assert layer == {1: [2006.5], 2: [900.5], 3: [901 / 2**0.5 + 0.5]}

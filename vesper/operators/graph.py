@@ -389,13 +389,14 @@ def modularity(labels: DataFrame, wund: DataFrame) -> DataFrame:
     return q.withColumn("_one", F.lit(0)).join(cut.withColumn("_one", F.lit(0)), "_one").drop("_one")
 
 
-def louvain(node_ids: DataFrame, wund: DataFrame, tol: float = 1e-9, max_rounds: int = 200) -> DataFrame:
+def louvain(node_ids: DataFrame, wund: DataFrame, tol: float = 1e-9, fast_rounds: int = 40) -> DataFrame:
     """Community labels from modularity-gain moves of single nodes (one Louvain level).
 
     Each round computes, for every node, the gain of moving to each neighbouring
     community; of the nodes with a positive best gain, a hashed half moves, plus those
-    with no such neighbour, so neighbours do not swap back and forth. Stops when no node
-    can gain more than ``tol``; after ``max_rounds`` the communities reached so far are returned.
+    with no such neighbour, so neighbours do not swap back and forth. After ``fast_rounds`` only
+    moves that share no community with a better one take place. Their gains add up, so
+    modularity grows in every such round, and the loop ends when no node can gain more than ``tol``.
     """
     wadj = wund.select(F.col("u").alias("a"), F.col("v").alias("b"), "w").unionByName(
         wund.select(F.col("v").alias("a"), F.col("u").alias("b"), "w")
@@ -408,7 +409,7 @@ def louvain(node_ids: DataFrame, wund: DataFrame, tol: float = 1e-9, max_rounds:
     nodes = checkpoint(node_ids.join(k, "node_id", "left").select("node_id", F.coalesce("k", F.lit(0.0)).alias("k")))
     comm = checkpoint(nodes.select("node_id", F.col("node_id").alias("community"), "k"))
     two_m = 2.0 * m
-    for rnd in range(max_rounds):
+    for rnd in count():
         tot = comm.groupBy("community").agg(F.sum("k").alias("tot"))
         # weight from each node to each neighbouring community
         nc = comm.select(F.col("node_id").alias("b"), F.col("community").alias("cb"))
@@ -423,8 +424,8 @@ def louvain(node_ids: DataFrame, wund: DataFrame, tol: float = 1e-9, max_rounds:
         tot_own = F.col("tot_own")
         gain = (F.col("k_in") - k_own) / F.lit(m) - F.col("k") * (F.col("tot") - (tot_own - F.col("k"))) / F.lit(two_m * m)
         g = g.withColumn("gain", gain)
-        best = g.groupBy("node_id").agg(F.max_by(F.struct("gain", (-F.col("target")).alias("nt")), F.struct("gain", (-F.col("target")).alias("nt"))).alias("b"))
-        best = best.select("node_id", F.col("b.gain").alias("gain"), (-F.col("b.nt")).alias("target")).filter(F.col("gain") > tol)
+        best = g.groupBy("node_id").agg(F.max(F.struct("gain", (-F.col("target")).alias("nt"), "own")).alias("b"))
+        best = best.select("node_id", F.col("b.gain").alias("gain"), (-F.col("b.nt")).alias("target"), "b.own").filter(F.col("gain") > tol)
         best = checkpoint(best)
         if best.isEmpty():
             return comm.select("node_id", F.col("community").cast("bigint").alias("community"))
@@ -441,14 +442,19 @@ def louvain(node_ids: DataFrame, wund: DataFrame, tol: float = 1e-9, max_rounds:
         movers = best.join(crowded.withColumn("_crowded", F.lit(True)), "node_id", "left").filter(
             coin | F.col("_crowded").isNull()
         )
-        if movers.isEmpty():
+        if rnd >= fast_rounds:
+            move = F.struct("gain", "node_id")
+            first = best.select(F.explode(F.array("own", "target")).alias("touched"), move.alias("move")).groupBy("touched").agg(F.max("move").alias("first"))
+            movers = best.withColumn("move", move)
+            for end in ("own", "target"):
+                movers = movers.join(first.toDF(end, f"first_{end}"), end).filter(F.col("move") == F.col(f"first_{end}"))
+        elif movers.isEmpty():
             movers = best.orderBy(F.col("gain").desc(), "node_id").limit(1)
         comm = checkpoint(
             comm.join(movers.select("node_id", "target"), "node_id", "left").select(
                 "node_id", F.coalesce("target", "community").alias("community"), "k"
             )
         )
-    return comm.select("node_id", F.col("community").cast("bigint").alias("community"))
 
 
 def bfs_forest(node_ids: DataFrame, und: DataFrame, roots: DataFrame) -> DataFrame:
@@ -652,7 +658,10 @@ def attention_pool(nodes: DataFrame, edges: DataFrame, vec: str = "embedding") -
     own = nodes.filter(F.col(vec).isNotNull()).select("node_id", F.transform(vec, lambda x: x.cast("double")).alias("_q"))
     pairs = edges.select("src", F.col("dst").alias("node_id")).join(own, "node_id").join(own.select(F.col("node_id").alias("src"), F.col("_q").alias("_v")), "src")
     dot = F.aggregate(F.zip_with("_q", "_v", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-    weighed = pairs.filter(F.size("_q") == F.size("_v")).select("node_id", array_to_vector("_v").alias("_v"), F.exp(dot / F.sqrt(F.size("_q"))).alias("_w"))
+    scored = pairs.filter(F.size("_q") == F.size("_v")).select("node_id", "_v", (dot / F.sqrt(F.size("_q"))).alias("_s"))
+    # weights are relative to the largest, so that none overflows
+    scored = scored.join(scored.groupBy("node_id").agg(F.max("_s").alias("_top")), "node_id")
+    weighed = scored.select("node_id", array_to_vector("_v").alias("_v"), F.exp(F.col("_s") - F.col("_top")).alias("_w"))
     pooled = weighed.groupBy("node_id").agg(F.count("*").alias("neighbours"), Summarizer.mean(F.col("_v"), F.col("_w")).alias("_m"))
     pooled = pooled.select("node_id", "neighbours", vector_to_array("_m").alias("_m"))
     return own.join(pooled, "node_id", "left").select("node_id", F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours"), F.coalesce("_m", "_q").alias("embedding"))
@@ -686,8 +695,10 @@ def sampled_layer(nodes: DataFrame, edges: DataFrame, w: list[list[float]], samp
 def gcn(nodes: DataFrame, edges: DataFrame, w: list[list[float]], b: list[float], vec: str = "embedding") -> DataFrame:
     """One graph-convolution layer: messages summed per destination (a hash aggregate
     with map-side partials), scaled by 1/sqrt(in-degree), multiplied by the broadcast
-    literal matrix ``w`` (dim x out) plus ``b``, then ReLU."""
-    src = nodes.filter(F.col(vec).isNotNull()).select(F.col("node_id").alias("src"), F.col(vec).alias("_x"))
+    literal matrix ``w`` (dim x out) plus ``b``, then ReLU. Vectors whose length is not that of
+    ``w`` count as none."""
+    nodes = nodes.filter(F.size(vec) == len(w))
+    src = nodes.select(F.col("node_id").alias("src"), F.col(vec).alias("_x"))
     msgs = edges.select("src", "dst", F.coalesce("weight", F.lit(1.0)).alias("_w")).join(src, "src")
     dim = len(w)
     sums = msgs.groupBy(F.col("dst").alias("node_id")).agg(
@@ -697,7 +708,7 @@ def gcn(nodes: DataFrame, edges: DataFrame, w: list[list[float]], b: list[float]
     agg = sums.select(
         "node_id", F.array(*[F.col(f"_s{i}") / F.sqrt("_deg") for i in range(dim)]).alias("_agg")
     )
-    own = nodes.filter(F.col(vec).isNotNull()).select("node_id", F.transform(vec, lambda x: x.cast("double")).alias("_own"))
+    own = nodes.select("node_id", F.transform(vec, lambda x: x.cast("double")).alias("_own"))
     h = own.join(agg, "node_id", "left").select("node_id", F.coalesce("_agg", "_own").alias("_h"))
     cols = []
     for j in range(len(b)):
