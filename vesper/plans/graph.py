@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vesper.operators import graph as G
 from vesper.operators import hypergraph as H
 from vesper.operators import rdf as R
-from vesper.operators import rdf_paths, routes, spectrum
+from vesper.operators import partition, rdf_paths, routes, spectrum
 from vesper.operators.attention import linear_attention
 from vesper.operators.order import dependence_order
 from vesper.session import materialize, new_table_path
@@ -170,6 +170,17 @@ def algebraic_connectivity(spark: SparkSession, base: str) -> DataFrame:
     return spectrum.algebraic_connectivity(G.weighted_undirected(_edges(spark, base)).filter("w > 0"))
 
 
+def partition_graph(spark: SparkSession, base: str) -> DataFrame:
+    """Eight equal parts of the graph with little edge weight between them, to spread it over machines."""
+    n, e = _nodes(spark, base), _edges(spark, base)
+    return partition.equal_parts(G.all_node_ids(n, e), G.weighted_undirected(e).filter("w > 0"))
+
+
+def local_cuts(spark: SparkSession, base: str) -> DataFrame:
+    """A tight group of nodes around each seed that is only loosely tied to the rest."""
+    return partition.local_cuts(_seeds(spark, base).withColumnRenamed("start", "seed"), G.weighted_undirected(_edges(spark, base)).filter("w > 0"))
+
+
 def modularity_by_block(spark: SparkSession, base: str) -> DataFrame:
     """Modularity and cut of the labelling 'first label or none'."""
     n, e = _nodes(spark, base), _edges(spark, base)
