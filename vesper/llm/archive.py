@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vesper.session import materialize
+
 #: Records of equal payloads from this size on refer to one of them instead of repeating it.
 REVISIT_BYTES = 1000
 CRLF = "\r\n"
@@ -88,11 +90,28 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """(page_id, payload_bytes, payload_digest, record_type, refers_to) of every record.
 
-    Type and reference come from the stored headers; size and SHA-1 are taken from the
-    payload bytes that the record's digest leads to, checked against what the header says.
+    Everything is read from the rebuilt records. Size and SHA-1 are those of the block, checked against
+    what the header says; a revisit has those of the response that it refers to.
     """
-    heads = spark.read.parquet(f"{path}/headers").withColumn("text", F.decode("header", "UTF-8"))
-    said = F.regexp_extract("text", r"\r\nWARC-Payload-Digest: sha1:([0-9a-f]{40})\r\n", 1)
-    kind = F.regexp_extract("text", r"\r\nWARC-Type: (\w+)\r\n", 1)
-    digest = F.when(said == F.col("sha1"), F.col("sha1")).otherwise(F.raise_error(F.lit("header and payload do not agree")).cast("string"))
-    return heads.join(read_payloads(spark, path).drop("payload"), "sha256").select("page_id", "payload_bytes", digest.alias("payload_digest"), kind.alias("record_type"), "refers_to")
+    text = read_records(spark, path).select("page_id", F.decode("record", "UTF-8").alias("text")).withColumn("head", F.substring_index("text", CRLF * 2, 1))
+    block = F.encode(F.substr("text", F.length("head") + 5, F.length("text") - F.length("head") - 8), "UTF-8")
+
+    def field(name: str, value: str) -> Column:
+        return F.regexp_extract("head", rf"\r\n{name}: {value}(?:\r\n|$)", 1)
+
+    parsed = text.select(
+        "page_id",
+        field("WARC-Type", r"(\w+)").alias("record_type"),
+        field("WARC-Record-ID", r"(\S+)").alias("record_id"),
+        field("WARC-Refers-To", r"(\S+)").alias("target"),
+        field("WARC-Payload-Digest", r"sha1:([0-9a-f]{40})").alias("said"),
+        F.octet_length(block).cast("long").alias("payload_bytes"),
+        F.sha1(block).alias("sha1"),
+    )
+    parsed = materialize(parsed, "records")
+    digest = F.when(F.col("said") == F.col("sha1"), F.col("sha1")).otherwise(F.raise_error(F.lit("header and payload do not agree")).cast("string"))
+    full = parsed.filter("record_type = 'response'").withColumn("payload_digest", digest)
+    referred = full.select(F.col("record_id").alias("target"), F.col("payload_digest").alias("said"), F.col("page_id").alias("refers_to"), "payload_bytes").distinct()
+    again = parsed.filter("record_type = 'revisit'").drop("payload_bytes").join(referred, ["target", "said"])
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return full.withColumn("refers_to", F.lit(None).cast("long")).select(columns).union(again.withColumnRenamed("said", "payload_digest").select(columns))
