@@ -64,3 +64,14 @@ def test_knn_join_per_query_k(spark):
     got = knn_join(q, c, k=F.col("k"), metric="euclidean", groups=["g"])
     counts = {r.query_id: r.n for r in got.groupBy("query_id").agg(F.count("*").alias("n")).collect()}
     assert counts == {2: 3, 3: 10}
+
+
+def test_rows_are_not_copied_for_every_block_they_meet(spark):
+    """The copies of a shuffle would grow with the square of the tables."""
+    rows = [(i, "g", [float(i), 1.0]) for i in range(40)]
+    c = spark.createDataFrame(rows, "point_id bigint, g string, vector array<float>")
+    q = c.select(F.col("point_id").alias("query_id"), "g", F.col("vector").alias("query_vector"))
+    got = knn_join(q, c, k=3, metric="euclidean", groups=["g"], corpus_block_rows=4, query_block_rows=4)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "explode" not in plan
+    assert {(r.query_id, r.point_id) for r in got.filter("rank = 1").collect()} == {(i, i) for i in range(40)}
