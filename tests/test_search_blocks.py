@@ -7,6 +7,7 @@ from vesper.plans import search
 JOBS = [
     search.binary_rerank_search,
     search.mmr_rerank,
+    search.hyperbolic_knn,
 ]
 
 
