@@ -8,6 +8,7 @@ JOBS = [
     search.binary_rerank_search,
     search.mmr_rerank,
     search.hyperbolic_knn,
+    search.knn_graph,
 ]
 
 
