@@ -9,6 +9,7 @@ JOBS = [
     search.mmr_rerank,
     search.hyperbolic_knn,
     search.knn_graph,
+    search.soft_search,
 ]
 
 
