@@ -10,6 +10,7 @@ JOBS = [
     search.hyperbolic_knn,
     search.knn_graph,
     search.soft_search,
+    search.temporal_search,
 ]
 
 
