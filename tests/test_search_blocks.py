@@ -11,6 +11,7 @@ JOBS = [
     search.knn_graph,
     search.soft_search,
     search.temporal_search,
+    search.bm25_search,
 ]
 
 
