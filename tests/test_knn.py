@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vesper.operators.knn import knn_join
+from vesper.operators.knn import knn_join, similarity_self_join
 
 
 def brute(queries, corpus, k, metric):
@@ -75,3 +75,18 @@ def test_rows_are_not_copied_for_every_block_they_meet(spark):
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan and "explode" not in plan
     assert {(r.query_id, r.point_id) for r in got.filter("rank = 1").collect()} == {(i, i) for i in range(40)}
+
+
+def test_similar_pairs_across_blocks(spark):
+    """Every pair is found once, whichever blocks its rows fall in, and no row is copied for each block."""
+    rng = np.random.default_rng(5)
+    v = rng.normal(size=(50, 3)).astype(np.float32).astype(float)
+    v[7], v[30] = 0.0, v[3]
+    rows = spark.createDataFrame([(i, "g", x.tolist()) for i, x in enumerate(v)], "point_id bigint, g string, vector array<float>")
+    got = similarity_self_join(rows, threshold=0.9, groups=["g"], corpus_block_rows=8)
+    assert "explode(sequence(0" not in got._jdf.queryExecution().analyzed().toString()
+    length = np.linalg.norm(v, axis=1)
+    cos = v @ v.T / np.maximum(np.outer(length, length), 1e-300)
+    want = {(a, b) for a in range(50) for b in range(a + 1, 50) if cos[a, b] >= 0.9}
+    found = [(r.a, r.b) for r in got.collect()]
+    assert len(found) == len(set(found)) and set(found) == want
