@@ -1,10 +1,11 @@
 """Exact kNN join against a brute-force ranking over small built rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from vesper.operators.knn import knn_join, similarity_self_join
+from vesper.operators.knn import knn_join, score_blocks, similarity_self_join
 
 
 def brute(queries, corpus, k, metric):
@@ -90,3 +91,22 @@ def test_similar_pairs_across_blocks(spark):
     want = {(a, b) for a in range(50) for b in range(a + 1, 50) if cos[a, b] >= 0.9}
     found = [(r.a, r.b) for r in got.collect()]
     assert len(found) == len(set(found)) and set(found) == want
+
+
+def test_few_lists_leave_for_each_query(spark, monkeypatch):
+    """A task passes many corpus blocks by a block of queries, so lists of best rows do not grow with the corpus."""
+    rows = spark.range(512).select(F.lit("g").alias("g"), F.col("id").alias("_qid"), F.col("id").alias("_cid"))
+
+    def runs(left, rights):
+        met = sum(right.num_rows for right in rights)
+        yield pa.table({"_qid": left.column("_qid"), "met": pa.array([met] * left.num_rows, pa.int64())})
+
+    monkeypatch.setattr("vesper.operators.knn.LEAST_TASKS", 1, raising=False)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = score_blocks(rows.select("g", "_qid"), rows.select("g", "_cid"), ["g"], 64, 8, runs, "_qid bigint, met bigint")
+        each = found.groupBy("_qid").agg(F.count("*").alias("lists"), F.sum("met").alias("met")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(each) == 512 and {r.met for r in each} == {512}
+    assert max(r.lists for r in each) <= 4
