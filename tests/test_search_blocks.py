@@ -2,6 +2,7 @@
 
 import pytest
 
+from vesper.operators import knn, text
 from vesper.plans import search
 
 JOBS = [
@@ -20,3 +21,25 @@ def test_no_row_is_copied_for_every_block(spark, sf0001, job):
     found = job(spark, sf0001)
     assert "explode(sequence(0" not in found._jdf.queryExecution().analyzed().toString()
     assert found.count() > 0
+
+
+#: Jobs whose large groups read their corpus from blocks that are written once.
+STORED = [
+    search.hyperbolic_knn,
+]
+
+
+@pytest.mark.parametrize("job", STORED, ids=lambda job: job.__name__)
+def test_corpus_of_a_large_group_is_written_once(spark, sf0001, job, monkeypatch):
+    """Blocks fetched through a shuffle for each block of queries would grow with the square of the tables."""
+    whole = knn.score_blocks
+
+    def small_blocks(q, c, groups, _, __, *rest):
+        return whole(q, c, groups, 32, 64, *rest)
+
+    want = job(spark, sf0001)
+    for module in (knn, text):
+        monkeypatch.setattr(module, "score_blocks", small_blocks)
+    found = job(spark, sf0001)
+    assert any("/blocks-" in f for f in found.inputFiles())
+    assert found.count() == want.count() > 0
