@@ -3,7 +3,7 @@
 import pytest
 
 from vesper.operators import knn, text
-from vesper.plans import search
+from vesper.plans import ann, search
 
 JOBS = [
     search.binary_rerank_search,
@@ -26,6 +26,7 @@ def test_no_row_is_copied_for_every_block(spark, sf0001, job):
 #: Jobs whose large groups read their corpus from blocks that are written once.
 STORED = [
     search.hyperbolic_knn,
+    ann.lsh_search,
 ]
 
 
