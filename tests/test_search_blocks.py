@@ -3,7 +3,7 @@
 import pytest
 
 from vesper.operators import knn, text
-from vesper.plans import ann, search
+from vesper.plans import ann, points, search
 
 JOBS = [
     search.binary_rerank_search,
@@ -23,24 +23,46 @@ def test_no_row_is_copied_for_every_block(spark, sf0001, job):
     assert found.count() > 0
 
 
+def similar_pairs(spark, base):
+    return search.similarity_join(spark, base, threshold=0.5)
+
+
 #: Jobs whose large groups read their corpus from blocks that are written once.
 STORED = [
     search.hyperbolic_knn,
     ann.lsh_search,
+    search.mmr_rerank,
+    search.knn_graph,
+    similar_pairs,
+    search.soft_search,
+    search.temporal_search,
+    search.bm25_search,
+    search.sparse_bm25,
+    search.logged_recall,
+    search.hybrid_search_rrf,
+    search.linear_fuse,
+    search.adaptive_fuse,
+    points.embedding_quality,
+    points.merge_near_duplicates,
 ]
 
 
 @pytest.mark.parametrize("job", STORED, ids=lambda job: job.__name__)
 def test_corpus_of_a_large_group_is_written_once(spark, sf0001, job, monkeypatch):
     """Blocks fetched through a shuffle for each block of queries would grow with the square of the tables."""
-    whole = knn.score_blocks
+    whole, write, written = knn.score_blocks, knn.materialize, []
 
     def small_blocks(q, c, groups, _, __, *rest):
         return whole(q, c, groups, 32, 64, *rest)
 
-    want = job(spark, sf0001)
+    def noted(df, name, **options):
+        written.append(name)
+        return write(df, name, **options)
+
+    want = job(spark, sf0001).count()
     for module in (knn, text):
         monkeypatch.setattr(module, "score_blocks", small_blocks)
-    found = job(spark, sf0001)
-    assert any("/blocks-" in f for f in found.inputFiles())
-    assert found.count() == want.count() > 0
+    monkeypatch.setattr(knn, "materialize", noted)
+    monkeypatch.setattr(knn, "LEAST_TASKS", 8)
+    assert job(spark, sf0001).count() == want > 0
+    assert "blocks" in written
