@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from vesper.operators import knn
 from vesper.operators.knn import knn_join, score_blocks, similarity_self_join
 
 
@@ -110,3 +111,21 @@ def test_few_lists_leave_for_each_query(spark, monkeypatch):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(each) == 512 and {r.met for r in each} == {512}
     assert max(r.lists for r in each) <= 4
+
+
+def test_rows_in_range_are_ranked_by_the_task_that_finds_them(spark, monkeypatch):
+    """They can be as many as all pairs of both tables, so a shuffle of them would fill the disks."""
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(0, 3, (90, 4)).astype(float)  # many equal distances
+    points = spark.createDataFrame([("a" if i % 3 else "b", i, v.tolist()) for i, v in enumerate(vectors)], "g string, point_id long, vector array<double>")
+    asked = points.select("g", F.col("point_id").alias("query_id"), F.col("vector").alias("query_vector"), F.lit("euclidean").alias("metric"), F.lit(1.5).alias("r"))
+    want = []
+    for i, v in enumerate(vectors):
+        near = sorted((float(np.linalg.norm(v - w)), j) for j, w in enumerate(vectors) if (i % 3 == 0) == (j % 3 == 0))
+        want += [(i, n, j, 1.5) for n, (d, j) in enumerate(near, 1) if d <= 1.5]
+    for name, value in {"QUERY_BLOCK_ROWS": 32, "CORPUS_BLOCK_ROWS": 16, "FOUND_ROWS": 256, "LEAST_FOUND_ROWS": 64, "FORESEEN": 2}.items():
+        monkeypatch.setattr(knn, name, value)
+    found = knn.range_join(asked, points, radius="r", metric_col="metric", groups=["g"])
+    assert sorted((r.query_id, r.rank, r.point_id, r.r) for r in found.collect()) == want
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan[: plan.index("MapInArrow")]
