@@ -1,5 +1,7 @@
 """Search jobs pass each row through a shuffle a fixed number of times, however many blocks it meets."""
 
+import re
+
 import pytest
 
 from vesper.operators import knn, text
@@ -66,3 +68,10 @@ def test_corpus_of_a_large_group_is_written_once(spark, sf0001, job, monkeypatch
     monkeypatch.setattr(knn, "LEAST_TASKS", 8)
     assert job(spark, sf0001).count() == want > 0
     assert "blocks" in written
+
+
+@pytest.mark.parametrize("job", [search.hybrid_search_rrf, search.linear_fuse, search.adaptive_fuse], ids=lambda job: job.__name__)
+def test_candidates_of_both_branches_meet_where_they_were_ranked(spark, sf0001, job):
+    """A search has hundreds of candidates in each branch; a shuffle by query and point would move them all again."""
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(query_id#\w+, point_id#", plan)
