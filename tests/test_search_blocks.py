@@ -75,3 +75,15 @@ def test_candidates_of_both_branches_meet_where_they_were_ranked(spark, sf0001,
     """A search has hundreds of candidates in each branch; a shuffle by query and point would move them all again."""
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(query_id#\w+, point_id#", plan)
+
+
+#: Jobs that read the valid points several times.
+READ_OFTEN = [
+    search.mmr_rerank,
+]
+
+
+@pytest.mark.parametrize("job", READ_OFTEN, ids=lambda job: job.__name__)
+def test_landed_points_are_checked_once(spark, sf0001, job):
+    """Each further reading would shuffle all landed points again to find the current ones."""
+    assert not any("/points.parquet" in file for file in job(spark, sf0001).inputFiles())
