@@ -80,6 +80,7 @@ def test_candidates_of_both_branches_meet_where_they_were_ranked(spark, sf0001,
 #: Jobs that read the valid points several times.
 READ_OFTEN = [
     search.mmr_rerank,
+    search.similarity_join,
 ]
 
 
