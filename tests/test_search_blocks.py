@@ -81,6 +81,7 @@ def test_candidates_of_both_branches_meet_where_they_were_ranked(spark, sf0001,
 READ_OFTEN = [
     search.mmr_rerank,
     search.similarity_join,
+    search.soft_search,
 ]
 
 
