@@ -83,6 +83,7 @@ READ_OFTEN = [
     search.similarity_join,
     search.soft_search,
     search.temporal_search,
+    search.knn_graph,
 ]
 
 
