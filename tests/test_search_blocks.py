@@ -84,6 +84,7 @@ READ_OFTEN = [
     search.soft_search,
     search.temporal_search,
     search.knn_graph,
+    search.rag_context,
 ]
 
 
