@@ -85,6 +85,7 @@ READ_OFTEN = [
     search.temporal_search,
     search.knn_graph,
     search.rag_context,
+    search.conformal_search,
 ]
 
 
